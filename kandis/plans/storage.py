@@ -1,0 +1,42 @@
+"""Where jobs keep their outputs, checkpoints and streaming state.
+
+Everything goes under the cluster's shared checkpoint folder, read from the
+session's ``spark.checkpoint.dir`` (or the SparkContext's checkpoint directory).
+When neither is set, the job sets the checkpoint directory to a folder inside the
+session's warehouse directory, which is shared storage on a cluster.  Each job and
+input folder gets its own sub-folder, named from a hash of the input path, so
+rerunning a job on the same input resumes from its checkpoints and a job over
+another input never mixes with it.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import os
+
+from pyspark.sql import SparkSession
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder for checkpoints and job outputs."""
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        # setCheckpointDir adds a per-application sub-folder; keep its stable parent.
+        current = spark.sparkContext.getCheckpointDir()
+        if current:
+            root = current.rstrip("/").rsplit("/", 1)[0]
+    if not root:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = warehouse.rstrip("/") + "/_kandis_checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
+    return root.rstrip("/")
+
+
+def _input_tag(tables_dir: str) -> str:
+    norm = tables_dir if "://" in tables_dir else os.path.abspath(tables_dir)
+    return hashlib.sha1(norm.encode("utf-8")).hexdigest()[:12]
+
+
+def job_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """Folder for one job's outputs and state over one input folder."""
+    return f"{checkpoint_root(spark)}/kandis/{job}/{_input_tag(tables_dir)}"
