@@ -29,14 +29,19 @@ def fold_text(value: str) -> str:
     return value.translate(str.maketrans(_UPPER, _LOWER))
 
 
-def phrase_match(text: Column | str, phrase: Column | str) -> Column:
+def phrase_match(text: Column | str, phrase: Column | str, text_folded: bool = False) -> Column:
     """True when ``text`` contains ``phrase`` under the ASCII-folded LIKE rule.
 
     ``phrase`` may be a Python string (compiled once, and reduced to a plain
     substring test when it holds no wildcard) or a column, for joins of many
-    phrases against many texts.  A null text or phrase gives null.
+    phrases against many texts.  With ``text_folded`` the text column already went
+    through :func:`ascii_fold`, so a join folds each long text once instead of once
+    per phrase.  A null text or phrase gives null.
     """
-    folded_text = ascii_fold(text)
+    if text_folded:
+        folded_text = F.col(text) if isinstance(text, str) else text
+    else:
+        folded_text = ascii_fold(text)
     if isinstance(phrase, str):
         p = fold_text(phrase)
         if not any(ch in p for ch in "%_\\"):
