@@ -50,6 +50,13 @@ def _micro(expr: str) -> str:
     return f"CAST(({expr}) * 1000000 AS HUGEINT)"
 
 
+def ratio_key(num: str, den: str, digits: int = 15) -> str:
+    """Exact ``num / den`` scaled by 10**digits as a HUGEINT, for ordering ties exactly."""
+    a = _micro(num)
+    b = f"NULLIF({_micro(den)}, 0)"
+    return f"(sign({a}) * sign({b}) * ((2 * abs({a}) * {10**digits} + abs({b})) // (2 * abs({b}))))"
+
+
 def ratio_hu(num: str, den: str, digits: int) -> str:
     """Exact ``num / den`` rounded half away from zero; NULL when den is 0.
 
