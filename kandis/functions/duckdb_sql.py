@@ -74,3 +74,14 @@ def ratio_hu(num: str, den: str, digits: int) -> str:
 def mean_hu(expr: str, digits: int) -> str:
     """Aggregate: exact mean of the non-null values rounded half away from zero."""
     return ratio_hu(f"sum({dec(expr)})", f"CAST(count({expr}) AS DECIMAL(24,6))", digits)
+
+
+def hex_id(expr: str) -> str:
+    """Eight upper-case hex digits from an integer key; the same bijection as
+    :func:`kandis.functions.ids.hex_id`."""
+    x = f"(CAST({expr} AS BIGINT) % 4294967296 + 4294967296) % 4294967296"
+    x = f"(({x}) * 73244475) & 4294967295"
+    x = f"xor({x}, ({x}) >> 16)"
+    x = f"(({x}) * 739982445) & 4294967295"
+    x = f"xor({x}, ({x}) >> 13)"
+    return f"lpad(upper(hex({x})), 8, '0')"

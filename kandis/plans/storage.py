@@ -40,3 +40,21 @@ def _input_tag(tables_dir: str) -> str:
 def job_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
     """Folder for one job's outputs and state over one input folder."""
     return f"{checkpoint_root(spark)}/kandis/{job}/{_input_tag(tables_dir)}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
+def append_new(spark: SparkSession, df, path: str, keys: list[str]) -> None:
+    """Append the rows of ``df`` whose ``keys`` are not in the table at ``path`` yet.
+
+    Rerunning a job therefore appends nothing twice.
+    """
+    if path_exists(spark, path):
+        seen = spark.read.parquet(path).select(*keys).distinct()
+        df = df.join(seen, keys, "left_anti")
+    df.write.mode("append").parquet(path)
