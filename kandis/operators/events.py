@@ -183,7 +183,8 @@ def assemble_messages(deltas: DataFrame) -> DataFrame:
     """One chat message per response from its non-empty text deltas in seq order.
 
     ``deltas`` has response_id, seq, type and delta; equal seq values are ordered by
-    delta text.  Responses without text are dropped.
+    delta text and deltas without a seq come first.  Responses without text are
+    dropped.
     """
     text = deltas.where(
         (F.col("type") == TEXT_DELTA) & F.col("delta").isNotNull() & (F.col("delta") != "")
