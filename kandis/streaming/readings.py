@@ -34,39 +34,58 @@ def readings_stream_ingest(spark: SparkSession, tables_dir: str, folder: str) ->
     """Ingest readings continuously: keep the lowest id of re-sent readings,
     quarantine readings of unknown lines and append the rest partitioned by day.
 
-    Each micro-batch keeps its lowest id per reading, drops readings whose values
-    were already stored by an earlier batch (looking only at the batch's days) and
-    writes to its own ``batch_id`` partition, so a retried batch overwrites itself.
+    Each micro-batch keeps its lowest id per reading and compares it with what
+    earlier batches stored for the same values, looking only at the batch's days:
+    a reading already stored under a lower id is dropped; one stored under a higher
+    id is appended and the higher id is recorded as superseded.  Every batch writes
+    to its own ``batch_id`` partition, so a retried batch overwrites itself.
     """
     lines = Tables(spark, tables_dir).production_lines.select(F.col("id").alias("_lid"))
     readings_path = f"{folder}/readings"
+    superseded_path = f"{folder}/superseded"
     quarantine_path = f"{folder}/quarantine"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         b = _key_hash(batch).withColumn("day", F.to_date("timestamp"))
         first = b.groupBy("_key", *READING_KEY, "day").agg(F.min("id").alias("id"))
+        replaced = None
         stored = read_batches(spark, readings_path)
         if stored is not None:
             days = first.select("day").distinct()
             seen = stored.where(F.col("batch_id") < batch_id).join(days, "day", "left_semi")
-            seen = _key_hash(seen.select(*READING_COLUMNS)).select("_key", *READING_KEY)
+            seen = _key_hash(seen.select(*READING_COLUMNS)).groupBy("_key", *READING_KEY).agg(
+                F.min("id").alias("_seen_id")
+            )
             cond = [first["_key"] == seen["_key"]] + [first[c].eqNullSafe(seen[c]) for c in READING_KEY]
-            first = first.join(seen, cond, "left_anti")
+            j = first.join(seen, cond, "left").select(first["*"], seen["_seen_id"])
+            replaced = j.where(F.col("_seen_id") > F.col("id")).select(F.col("_seen_id").alias("id"))
+            first = j.where(F.col("_seen_id").isNull() | (F.col("_seen_id") > F.col("id"))).drop("_seen_id")
         known = first.join(lines, first["line_id"] == lines["_lid"], "left_semi")
         unknown = first.join(lines, first["line_id"] == lines["_lid"], "left_anti")
         known.select(*READING_COLUMNS, "day").write.mode("overwrite").partitionBy("day").parquet(
             f"{readings_path}/batch_id={batch_id}"
         )
+        if replaced is not None:
+            replaced.write.mode("overwrite").parquet(f"{superseded_path}/batch_id={batch_id}")
         unknown.select(*READING_COLUMNS, F.lit("unknown_line").alias("reason")).write.mode("overwrite").parquet(
             f"{quarantine_path}/batch_id={batch_id}"
         )
 
     stream = table_stream(spark, tables_dir, "quality_metrics")
     run_to_end(stream.writeStream.foreachBatch(process), f"{folder}/_checkpoint")
-    stored = read_batches(spark, readings_path)
+    return current_readings(spark, tables_dir, folder)
+
+
+def current_readings(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
+    """The ingested readings without those superseded by a re-sent copy's lower id."""
+    stored = read_batches(spark, f"{folder}/readings")
     if stored is None:
         return spark.createDataFrame([], Tables(spark, tables_dir).quality_metrics.schema)
-    return stored.select(*READING_COLUMNS)
+    superseded = read_batches(spark, f"{folder}/superseded", "id long, batch_id long")
+    rows = stored.select(*READING_COLUMNS)
+    if superseded is not None:
+        rows = rows.join(superseded.select("id").distinct(), "id", "left_anti")
+    return rows.select(*READING_COLUMNS)
 
 
 _HOURLY_SCHEMA = (

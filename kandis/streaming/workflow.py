@@ -2,8 +2,13 @@
 
 Step states are kept per run with ``applyInPandasWithState``: the declared steps
 (from the earliest pipeline_start by time, then seq) and each step's last event by
-(time, seq), so late and repeated deliveries cannot move a step backwards.  A run's
-state is dropped a retention period (event time) after it completed.
+(time, seq), so late and repeated deliveries cannot move a step backwards.  The
+stream's watermark trails its newest event time by ``watermark`` (30 days by
+default); events later than that are not applied.  A run's state is evicted once
+the watermark passes a day after its completion (or 30 days after its last event
+for runs that never complete), so state does not grow with history.  Event-time
+timeouts also let a run-to-end trigger finish, which processing-time timeouts
+would not.
 
 Approvals depend on event times, not on arrival: a completion that arrives after
 the decision still validates it.  Both streams are therefore ingested into
@@ -34,7 +39,8 @@ _OUT_SCHEMA = (
     "requires_approval boolean, error string"
 )
 _STATE_OF = {"step_start": "running", "step_complete": "complete", "step_error": "error"}
-RETENTION_MS = 24 * 3600 * 1000
+DONE_RETENTION_MS = 24 * 3600 * 1000
+OPEN_RETENTION_MS = 30 * 24 * 3600 * 1000
 
 # The state function runs in Python workers that may not have this package on
 # their path, so it is shipped by value and uses only the names defined here.
@@ -81,8 +87,9 @@ def _track_run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -
                     ]
     state.update((json.dumps(declared) if declared is not None else None, decl_us, decl_seq,
                   json.dumps(steps), done_us))
-    if done_us is not None:
-        state.setTimeoutTimestamp(max(done_us // 1000 + RETENTION_MS, state.getCurrentWatermarkMs() + 1))
+    last_us = max([v[0] for v in steps.values()] + [decl_us or 0, done_us or 0])
+    expire = (done_us // 1000 + DONE_RETENTION_MS) if done_us is not None else (last_us // 1000 + OPEN_RETENTION_MS)
+    state.setTimeoutTimestamp(max(expire, state.getCurrentWatermarkMs() + 1))
     if declared is None:
         return
     out = []
@@ -104,7 +111,7 @@ def _track_run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -
 
 
 def workflow_state_stream(
-    spark: SparkSession, tables_dir: str, folder: str, watermark: str = "1 day"
+    spark: SparkSession, tables_dir: str, folder: str, watermark: str = "30 days"
 ) -> DataFrame:
     """Keep step states of every run up to date; returns the current states."""
     stream = table_stream(spark, tables_dir, "workflow_events").withWatermark("ts", watermark).select(
