@@ -43,7 +43,8 @@ def _key(row):
 def duck_rows(tables_dir: str, sql: str, extra: dict[str, str] | None = None):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    names = set(SCHEMAS) | set((extra or {}).keys())
+    found = {f[:-8] for f in os.listdir(tables_dir) if f.endswith(".parquet")}
+    names = set(SCHEMAS) | found | set((extra or {}).keys())
     for name in sorted(names):
         path = (extra or {}).get(name) or os.path.join(tables_dir, f"{name}.parquet")
         if os.path.exists(path):
