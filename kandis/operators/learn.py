@@ -81,7 +81,7 @@ def reading_status_model(
             StringIndexer(inputCol="line_type", outputCol="type_idx", handleInvalid="keep"),
             VectorAssembler(inputCols=_FEATURES, outputCol="features", handleInvalid="keep"),
             RandomForestClassifier(
-                labelCol="label", featuresCol="features", weightCol="weight", numTrees=40, maxDepth=10,
+                labelCol="label", featuresCol="features", weightCol="weight", numTrees=20, maxDepth=8,
                 maxBins=64, seed=seed,
             ),
         ]

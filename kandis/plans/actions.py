@@ -17,7 +17,7 @@ from kandis.operators import supply
 from kandis.operators.dashboard import line_health
 from kandis.plans import dashboard as dash
 from kandis.plans import planning
-from kandis.plans.storage import append_new, job_folder
+from kandis.plans.storage import append_new, job_folder, materialize
 from kandis.plans.supply import REORDER_ALERTS_SQL, REQUEST_NEEDS_CTE
 from kandis.sources.tables import Tables
 
@@ -35,7 +35,7 @@ def purchase_orders_from(t: Tables) -> DataFrame:
 
 
 def run_purchase_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    records = purchase_orders_from(Tables(spark, tables_dir))
+    records = materialize(spark, purchase_orders_from(Tables(spark, tables_dir)))
     _publish(spark, "purchase_orders", tables_dir, records, "request_id")
     return records
 
@@ -47,7 +47,7 @@ def shortfall_orders_from(spark: SparkSession, t: Tables) -> DataFrame:
 
 
 def run_shortfall_purchase_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    records = shortfall_orders_from(spark, Tables(spark, tables_dir))
+    records = materialize(spark, shortfall_orders_from(spark, Tables(spark, tables_dir)))
     folder = job_folder(spark, "shortfall_purchase_orders", tables_dir)
     append_new(spark, records, folder + "/outbox", ["po_number"])
     return records
@@ -62,7 +62,7 @@ def scheduled_runs_from(spark: SparkSession, t: Tables) -> DataFrame:
 
 
 def run_scheduled_production(spark: SparkSession, tables_dir: str) -> DataFrame:
-    records = scheduled_runs_from(spark, Tables(spark, tables_dir))
+    records = materialize(spark, scheduled_runs_from(spark, Tables(spark, tables_dir)))
     _publish(spark, "scheduled_production", tables_dir, records, "request_id")
     return records.drop("detail")
 
@@ -73,7 +73,7 @@ def notifications_from(t: Tables) -> DataFrame:
 
 
 def run_notification_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
-    records = notifications_from(Tables(spark, tables_dir))
+    records = materialize(spark, notifications_from(Tables(spark, tables_dir)))
     _publish(spark, "notification_outbox", tables_dir, records, "request_id")
     return records
 

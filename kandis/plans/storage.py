@@ -58,3 +58,11 @@ def append_new(spark: SparkSession, df, path: str, keys: list[str]) -> None:
         seen = spark.read.parquet(path).select(*keys).distinct()
         df = df.join(seen, keys, "left_anti")
     df.write.mode("append").parquet(path)
+
+
+def materialize(spark: SparkSession, df):
+    """Write ``df`` once to the shared checkpoint folder and return a frame reading
+    it, so a result used by several outputs is computed only once."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark) + "/rdd")
+    return df.checkpoint(eager=True)
