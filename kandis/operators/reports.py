@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from kandis.functions.numbers import exact, half_up
 from kandis.functions.text import phrase_match
@@ -21,6 +22,35 @@ from kandis.operators.sales import in_range, unique_sales
 _TS_TEXT = "yyyy-MM-dd HH:mm:ss"
 
 
+def json_report(
+    summary: DataFrame,
+    detail: DataFrame,
+    keys: list[str],
+    order_by: list[str],
+    limit: int,
+    detail_name: str = "rows",
+    report_name: str = "report",
+) -> DataFrame:
+    """One JSON document per key: the summary's fields plus the first ``limit``
+    detail rows in ``order_by`` order as a list named ``detail_name``.
+
+    Detail rows are ranked per key with a group limit before they are collected, so
+    each document holds at most ``limit`` of them; keys without detail rows get an
+    empty list.
+    """
+    fields = [c for c in detail.columns if c not in keys]
+    w = Window.partitionBy(*keys).orderBy(*order_by)
+    top = detail.withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") <= limit)
+    lists = top.groupBy(*keys).agg(
+        F.array_sort(F.collect_list(F.struct("_pos", F.struct(*fields).alias("r")))).alias("_items")
+    )
+    j = summary.join(lists, keys, "left")
+    items = F.transform("_items", lambda x: x["r"])
+    empty = F.array().cast(ArrayType(lists.schema["_items"].dataType.elementType["r"].dataType))
+    doc = F.struct(*[F.col(c) for c in summary.columns], F.coalesce(items, empty).alias(detail_name))
+    return j.select(*keys, F.to_json(doc, {"ignoreNullFields": "false"}).alias(report_name))
+
+
 def search_phrases(spark: SparkSession, phrases: list[str]) -> DataFrame:
     return spark.createDataFrame([(p,) for p in phrases], "search string")
 

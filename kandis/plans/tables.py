@@ -14,7 +14,7 @@ from kandis.operators import checks
 from kandis.operators.sales import unique_sales
 from kandis.plans.storage import job_folder
 from kandis.sources.schemas import DOMAIN_TABLES, NULLABLE, SCHEMAS
-from kandis.sources.tables import Tables, load_table, table_path
+from kandis.sources.tables import Tables, load_table, table_path, write_table
 
 ALL_TABLES = list(SCHEMAS)
 
@@ -45,12 +45,8 @@ def bulk_load_tables(spark: SparkSession, tables_dir: str, target_dir: str) -> D
     t = Tables(spark, tables_dir)
     counts = []
     for name in ALL_TABLES:
-        df = checks.with_month(name, checks.fill_defaults(name, t[name]))
-        writer = df.write.mode("overwrite")
-        if "month" in df.columns:
-            writer = writer.partitionBy("month")
         path = f"{target_dir.rstrip('/')}/{name}"
-        writer.parquet(path)
+        write_table(t[name], path, name)
         counts.append(
             spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows_written")).select(
                 F.lit(name).alias("table_name"), "rows_written"

@@ -75,3 +75,15 @@ class Tables:
             path = table_path(self.tables_dir, name)
             self._cache[name] = load_table(self.spark, path, name, verify=self.verify)
         return self._cache[name]
+
+
+def write_table(df: DataFrame, path: str, name: str) -> None:
+    """Replace table ``name`` at ``path`` with ``df``: missing values get the schema
+    defaults and fact tables are partitioned by calendar month."""
+    from kandis.operators.checks import fill_defaults, with_month
+
+    out = with_month(name, fill_defaults(name, df))
+    writer = out.write.mode("overwrite")
+    if "month" in out.columns:
+        writer = writer.partitionBy("month")
+    writer.parquet(path)
