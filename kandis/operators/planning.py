@@ -269,3 +269,46 @@ def production_feasibility(
         criticals.alias("recent_criticals"),
         F.when(known, F.coalesce("_committed", F.lit(0))).cast("long").alias("committed_units"),
     )
+
+
+def line_utilisation(
+    orders: DataFrame, lines: DataFrame, start: str | dt.date, end: str | dt.date, hours_per_day: int = 24
+) -> DataFrame:
+    """Planned load against capacity per running line and day in [start, end].
+
+    Each open order (end on or after start) spreads its quantity evenly over its
+    days; a line's capacity is capacity_per_hour x efficiency x ``hours_per_day``.
+    Every running line gets a row for every day of the period, booked or not.
+    Orders are expanded only over the days inside the period, so the work grows
+    with the orders and the period, not with the orders' full length.
+    """
+    first, last = _as_date(start), _as_date(end)
+    rl = running_lines(lines)
+    o = open_orders(orders).where(
+        (F.col("end_date") >= F.col("start_date"))
+        & (F.col("end_date") >= F.lit(first))
+        & (F.col("start_date") <= F.lit(last))
+    )
+    share = exact("quantity") / (F.datediff("end_date", "start_date") + 1)
+    days = o.select(
+        "line_id",
+        F.explode(
+            F.sequence(F.greatest(F.col("start_date"), F.lit(first)), F.least(F.col("end_date"), F.lit(last)))
+        ).alias("day"),
+        share.alias("_share"),
+    )
+    load = days.groupBy("line_id", "day").agg(F.sum("_share").alias("_planned"))
+    grid = rl.select(
+        "line_id", "line_name", (exact("capacity_per_hour") * exact("efficiency_pct") / 100 * hours_per_day).alias("_cap"),
+        F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day"),
+    )
+    j = grid.join(load, ["line_id", "day"], "left").withColumn("_planned", F.coalesce("_planned", F.lit(0)))
+    return j.select(
+        "line_id",
+        "line_name",
+        "day",
+        F.round("_planned", 2).cast("double").alias("planned_units"),
+        F.round("_cap", 1).cast("double").alias("capacity_units"),
+        F.round(F.try_divide(F.col("_planned") * 100, F.col("_cap")), 2).cast("double").alias("utilisation_pct"),
+        (F.col("_planned") > F.col("_cap")).alias("over_booked"),
+    )

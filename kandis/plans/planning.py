@@ -7,6 +7,8 @@ three days before.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kandis.functions.duckdb_sql import dec
@@ -42,6 +44,18 @@ def run_order_material_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.order_material_plan(t.production_orders, t.products, t.raw_materials, bom_frame(spark))
 
 
+UTILISATION_DAYS = 35
+
+
+def run_line_utilisation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load against capacity per running line and day for the five weeks from the
+    reporting day."""
+    t = Tables(spark, tables_dir)
+    start = dt.date.fromisoformat(AS_OF)
+    end = start + dt.timedelta(days=UTILISATION_DAYS - 1)
+    return ops.line_utilisation(t.production_orders, t.production_lines, start, end, HOURS_PER_DAY)
+
+
 def feasibility_from(spark: SparkSession, t: Tables) -> DataFrame:
     return ops.production_feasibility(
         t.production_requests, t.products, t.raw_materials, t.production_lines, t.production_orders,
@@ -166,3 +180,22 @@ SELECT request_id, product_id,
        CAST(committed_units AS BIGINT) AS committed_units
 FROM v
 """
+
+LINE_UTILISATION_SQL = f"""
+WITH rl AS (SELECT id AS line_id, name AS line_name, capacity_per_hour, efficiency_pct FROM production_lines
+            WHERE status = 'running'),
+days AS (SELECT CAST(d AS DATE) AS day FROM generate_series(DATE '{AS_OF}', DATE '{AS_OF}' + {UTILISATION_DAYS - 1}, INTERVAL 1 DAY) g(d)),
+o AS (SELECT line_id, start_date, end_date, quantity FROM production_orders
+      WHERE {_OPEN} AND end_date >= start_date),
+load AS (
+  SELECT o.line_id, days.day,
+         sum(CAST(o.quantity AS DOUBLE) / (datediff('day', o.start_date, o.end_date) + 1)) AS planned
+  FROM o JOIN days ON days.day BETWEEN o.start_date AND o.end_date GROUP BY 1, 2
+)
+SELECT rl.line_id, rl.line_name, days.day,
+       round(coalesce(load.planned, 0), 2) AS planned_units,
+       CAST(round(CAST(rl.capacity_per_hour AS DECIMAL(24,6)) * CAST(rl.efficiency_pct AS DECIMAL(24,6)) * 0.24, 1) AS DOUBLE) AS capacity_units,
+       round(coalesce(load.planned, 0) * 100 / (rl.capacity_per_hour * rl.efficiency_pct * 0.24), 2) AS utilisation_pct,
+       coalesce(load.planned, 0) > rl.capacity_per_hour * rl.efficiency_pct * 0.24 AS over_booked
+FROM rl CROSS JOIN days LEFT JOIN load ON load.line_id = rl.line_id AND load.day = days.day
+"""

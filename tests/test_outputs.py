@@ -81,3 +81,11 @@ def test_typed_scan_rejects_another_schema(spark):
     spark.createDataFrame([(1, "x")], "id long, product_id string").write.parquet(path)
     with pytest.raises(SchemaMismatch):
         load_table(spark, path, "production_orders", verify=True)
+
+
+def test_json_report_caps_and_orders_detail_rows(spark):
+    summary = spark.createDataFrame([(1, "Linie A"), (2, "Linie B")], "k int, name string")
+    detail = spark.createDataFrame([(1, 3, "c"), (1, 1, "a"), (1, 2, "b"), (1, 4, "d")], "k int, o int, v string")
+    docs = {r.k: json.loads(r.report) for r in report_ops.json_report(summary, detail, ["k"], ["o"], 3).collect()}
+    assert [x["v"] for x in docs[1]["rows"]] == ["a", "b", "c"] and docs[1]["name"] == "Linie A"
+    assert docs[2]["rows"] == []
