@@ -216,6 +216,11 @@ def expand_bom(resolved: DataFrame, bom: DataFrame) -> DataFrame:
 def material_requirements(requests: DataFrame, products: DataFrame, bom: DataFrame) -> DataFrame:
     """Per request and BOM line: resolved product, its weight in kg and the need."""
     rows = expand_bom(resolve_products(requests, products), bom)
+    # Pack lines report quantity / units as a double quotient; the exact decimal need
+    # stays in use for stock comparisons.
+    needed = F.when(F.col("factor_per_kg").isNotNull(), F.col("_need").cast("double")).otherwise(
+        F.col("quantity").cast("double") / F.col("units_per_pack")
+    )
     return rows.select(
         "request_id",
         "product_id",
@@ -223,7 +228,7 @@ def material_requirements(requests: DataFrame, products: DataFrame, bom: DataFra
         "category",
         F.col("_weight_exact").cast("double").alias("weight_kg"),
         "material",
-        F.col("_need").cast("double").alias("needed"),
+        needed.alias("needed"),
     )
 
 

@@ -98,7 +98,7 @@ GROUP BY line_id, timestamp, temperature_c, humidity_pct, weight_deviation_pct,
 READING_ALERTS_HOURLY_STREAM_SQL = """
 SELECT line_id, date_trunc('hour', timestamp) AS hour_start, count(*) AS readings,
        count(*) FILTER (WHERE status = 'warning') AS warnings, count(*) FILTER (WHERE status = 'critical') AS criticals,
-       avg(temperature_c) AS avg_temperature
+       CAST(sum(CAST(temperature_c AS DECIMAL(24,6))) AS DOUBLE) / count(temperature_c) AS avg_temperature
 FROM quality_metrics GROUP BY 1, 2
 """
 

@@ -109,7 +109,7 @@ def reading_alerts_hourly_stream(spark: SparkSession, tables_dir: str, folder: s
     latest = latest_per_key(read_batches(spark, updates, _HOURLY_SCHEMA), ["line_id", "hour_start"])
     return latest.select(
         "line_id", "hour_start", "readings", "warnings", "criticals",
-        (F.col("temp_sum") / F.col("temp_n")).cast("double").alias("avg_temperature"),
+        (F.col("temp_sum").cast("double") / F.col("temp_n")).alias("avg_temperature"),
     )
 
 
