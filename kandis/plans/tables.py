@@ -77,7 +77,9 @@ def sales_ingest(spark: SparkSession, tables_dir: str, target_dir: str) -> DataF
         F.when(F.col("_known"), "accepted").otherwise("quarantine").alias("disposition"),
         F.date_format("date", "yyyy-MM").alias("month"),
     )
-    out.write.mode("overwrite").partitionBy("disposition", "month").parquet(target_dir)
+    out.repartitionByRange("disposition", "month", "id").write.mode("overwrite").partitionBy(
+        "disposition", "month"
+    ).parquet(target_dir)
     accepted = spark.read.parquet(f"{target_dir.rstrip('/')}/disposition=accepted")
     return accepted.select(*sales.columns)
 

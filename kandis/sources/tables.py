@@ -83,7 +83,10 @@ def write_table(df: DataFrame, path: str, name: str) -> None:
     from kandis.operators.checks import fill_defaults, with_month
 
     out = with_month(name, fill_defaults(name, df))
-    writer = out.write.mode("overwrite")
     if "month" in out.columns:
-        writer = writer.partitionBy("month")
-    writer.parquet(path)
+        # Range-partition on (month, id): each task writes a contiguous slice of
+        # months, so a month is split over several tasks when it is large and the
+        # table does not end up as (tasks x months) small files.
+        out.repartitionByRange("month", "id").write.mode("overwrite").partitionBy("month").parquet(path)
+    else:
+        out.write.mode("overwrite").parquet(path)

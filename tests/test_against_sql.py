@@ -33,6 +33,18 @@ def test_job_matches_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql) >= 0
 
 
+# Jobs whose SQL check also runs on the small tables with nulls, repeated rows and
+# repeated keys.
+@pytest.mark.parametrize("job,sql", _pairs())
+def test_job_matches_sql_on_odd_rows(spark, job, sql):
+    import os
+
+    from conftest import data_root
+
+    odd = os.path.join(data_root(), "odd")
+    assert_same(job(spark, odd), odd, sql) >= 0
+
+
 def test_every_sql_has_a_job():
     names = {p.id for p in _pairs()}
     assert len(names) >= 60
