@@ -4,8 +4,9 @@ Questions such as "how many open orders on this line start on or before the due
 date" are prefix sums over a date axis.  :func:`totals_as_of` adds up event values
 per key and day, turns them into running totals with a window per key (its size is
 bounded by the calendar span, not by the number of events), spreads the totals over
-a dense day grid and answers each query with an equi-join on (key, day).  Queries
-after the last event day take the final totals; queries before the first get 0.
+runs of equal totals listed per calendar month, and answers each query with an
+equi-join on (key, month) plus a range test.  Queries after the last event day take
+the final totals; queries before the first get 0.
 """
 
 from __future__ import annotations
@@ -35,9 +36,22 @@ def totals_as_of(
         F.lead(date_col).over(w).alias("_next"),
         *[F.sum(v).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias(prefix + v) for v in values],
     )
-    grid = running.where(F.col("_next").isNotNull()).select(
+    # Each run of equal totals [day, next) is listed under every calendar month it
+    # touches; a query then joins on (key, month) and picks the one run containing
+    # its date.  A (key, month) bucket holds at most one run per day of the month,
+    # however far apart the event dates are.
+    inner = running.where(F.col("_next").isNotNull())
+    grid = inner.select(
         *keys,
-        F.explode(F.sequence(F.col("_day"), F.date_sub(F.col("_next"), 1))).alias("_gday"),
+        "_day",
+        "_next",
+        F.explode(
+            F.sequence(
+                F.trunc(F.col("_day"), "month"),
+                F.trunc(F.date_sub(F.col("_next"), 1), "month"),
+                F.expr("INTERVAL 1 MONTH"),
+            )
+        ).alias("_gmonth"),
         *[F.col(prefix + v).alias("_g" + v) for v in values],
     )
     final = running.where(F.col("_next").isNull()).select(
@@ -45,7 +59,11 @@ def totals_as_of(
         F.col("_day").alias("_last_day"),
         *[F.col(prefix + v).alias("_f" + v) for v in values],
     )
-    g_cond = [queries[k].eqNullSafe(grid[k]) for k in keys] + [queries[query_date] == grid["_gday"]]
+    g_cond = [queries[k].eqNullSafe(grid[k]) for k in keys] + [
+        F.trunc(queries[query_date], "month") == grid["_gmonth"],
+        queries[query_date] >= grid["_day"],
+        queries[query_date] < grid["_next"],
+    ]
     j = queries.join(grid, g_cond, "left")
     for k in keys:
         j = j.drop(grid[k])
@@ -60,5 +78,6 @@ def totals_as_of(
             .when(F.col("_g" + v).isNotNull(), F.col("_g" + v))
             .otherwise(F.lit(0)),
         )
-    drop = ["_gday", "_last_day"] + ["_g" + v for v in values] + ["_f" + v for v in values] + ["_f" + k for k in keys]
+    drop = ["_day", "_next", "_gmonth", "_last_day"]
+    drop += ["_g" + v for v in values] + ["_f" + v for v in values] + ["_f" + k for k in keys]
     return out.drop(*drop)

@@ -17,7 +17,7 @@ from kandis.operators import supply
 from kandis.operators.dashboard import line_health
 from kandis.plans import dashboard as dash
 from kandis.plans import planning
-from kandis.plans.storage import append_new, job_folder, materialize
+from kandis.storage import append_new, job_folder, materialize
 from kandis.plans.supply import REORDER_ALERTS_SQL, REQUEST_NEEDS_CTE
 from kandis.sources.tables import Tables
 

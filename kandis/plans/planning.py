@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kandis.functions.duckdb_sql import dec
 from kandis.operators import planning as ops
 from kandis.operators.supply import bom_frame
-from kandis.plans.storage import job_folder
+from kandis.storage import job_folder
 from kandis.plans.supply import REQUEST_NEEDS_CTE
 from kandis.sources.tables import Tables
 

@@ -12,7 +12,7 @@ from kandis.operators import reports
 from kandis.plans import dashboard as dash
 from kandis.plans import sales as sales_plan
 from kandis.plans import supply as supply_plan
-from kandis.plans.storage import job_folder
+from kandis.storage import job_folder
 from kandis.sources.tables import Tables
 
 REPORT_PHRASES = ["osterhase", "vollmilch", "marzipan", "zzzz"]

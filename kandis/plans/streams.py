@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kandis.functions.duckdb_sql import quote
 from kandis.operators.quality import DEFAULT_TARGETS
 from kandis.plans.events import STEP_APPROVAL_STATE_SQL, WORKFLOW_STEP_STATE_SQL
-from kandis.plans.storage import job_folder
+from kandis.storage import job_folder
 from kandis.streaming import activity, readings, workflow
 
 TAIL_CONSUMERS = ["dashboard", "agent_hub"]

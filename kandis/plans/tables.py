@@ -1,6 +1,6 @@
 """Table jobs: typed load, load report, constraint report, bulk load and sales ingest.
 
-Outputs are written under the job's folder (see :mod:`kandis.plans.storage`) and
+Outputs are written under the job's folder (see :mod:`kandis.storage`) and
 replace the previous run's output, so a rerun over the same input leaves them
 unchanged.
 """
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kandis.operators import checks
 from kandis.operators.sales import unique_sales
-from kandis.plans.storage import job_folder
+from kandis.storage import job_folder
 from kandis.sources.schemas import DOMAIN_TABLES, NULLABLE, SCHEMAS
 from kandis.sources.tables import Tables, load_table, table_path, write_table
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -61,8 +62,12 @@ def append_new(spark: SparkSession, df, path: str, keys: list[str]) -> None:
 
 
 def materialize(spark: SparkSession, df):
-    """Write ``df`` once to the shared checkpoint folder and return a frame reading
-    it, so a result used by several outputs is computed only once."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark) + "/rdd")
-    return df.checkpoint(eager=True)
+    """Write ``df`` once as a Parquet table in the shared checkpoint folder and
+    return a frame reading it, so a result used by several outputs is computed once.
+
+    A written table is used rather than ``checkpoint()``, which computes an
+    unpersisted plan twice (once to count it, once to save it).
+    """
+    path = f"{checkpoint_root(spark)}/kandis/_materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from kandis.plans.storage import path_exists
+from kandis.storage import path_exists
 from kandis.sources.schemas import SCHEMAS
 from kandis.sources.tables import table_path
 
