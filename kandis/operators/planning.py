@@ -312,3 +312,41 @@ def line_utilisation(
         F.round(F.try_divide(F.col("_planned") * 100, F.col("_cap")), 2).cast("double").alias("utilisation_pct"),
         (F.col("_planned") > F.col("_cap")).alias("over_booked"),
     )
+
+
+def reorder_plan(
+    plan: DataFrame, materials: DataFrame, suppliers: DataFrame, as_of: str | dt.date, soon_days: int = 7
+) -> DataFrame:
+    """Purchase plan per material needed by open orders.
+
+    ``plan`` is :func:`order_material_plan`'s output.  The order quantity covers the
+    open-order need beyond current stock and restores the reorder point; the
+    urgency compares the latest order day with ``as_of``: overdue, due within
+    ``soon_days``, planned, or none when stock never runs out.
+    """
+    day = _as_date(as_of)
+    m = materials.select(F.col("id").alias("material_id"), "unit", "reorder_point", "unit_cost", "supplier_id")
+    s = suppliers.select(
+        F.col("id").alias("supplier_id"), F.col("name").alias("supplier_name"), "reliability_score"
+    )
+    j = plan.join(m, "material_id", "inner").join(s, "supplier_id", "left")
+    shortfall = F.greatest(exact("total_need") - exact("current_stock"), F.lit(0))
+    qty = shortfall + exact("reorder_point")
+    urgency = (
+        F.when(F.col("order_by_date").isNull(), "none")
+        .when(F.col("order_by_date") < F.lit(day), "overdue")
+        .when(F.col("order_by_date") <= F.lit(day + dt.timedelta(days=soon_days)), "due")
+        .otherwise("planned")
+    )
+    return j.select(
+        "material_id",
+        "name",
+        "unit",
+        F.round(qty, 1).cast("double").alias("order_quantity"),
+        F.round(qty * exact("unit_cost"), 2).cast("double").alias("estimated_cost"),
+        "stockout_date",
+        "order_by_date",
+        urgency.alias("urgency"),
+        "supplier_name",
+        "reliability_score",
+    )

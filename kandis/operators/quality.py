@@ -62,7 +62,7 @@ def recent_readings(readings: DataFrame, lines: DataFrame, hours: int = 24) -> D
     """
     top = newest_readings(readings, hours * 4)
     return _known_lines(top, lines).select(
-        "id", "line_id", "rn", *READING_COLUMNS[:-1], "status", "line_name", "line_type"
+        "id", "line_id", "rn", *READING_COLUMNS, "line_name", "line_type"
     )
 
 

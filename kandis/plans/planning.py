@@ -56,6 +56,13 @@ def run_line_utilisation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.line_utilisation(t.production_orders, t.production_lines, start, end, HOURS_PER_DAY)
 
 
+def run_reorder_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What to order, how much and by when, for the materials open orders need."""
+    t = Tables(spark, tables_dir)
+    plan = ops.order_material_plan(t.production_orders, t.products, t.raw_materials, bom_frame(spark))
+    return ops.reorder_plan(plan, t.raw_materials, t.suppliers, AS_OF)
+
+
 def feasibility_from(spark: SparkSession, t: Tables) -> DataFrame:
     return ops.production_feasibility(
         t.production_requests, t.products, t.raw_materials, t.production_lines, t.production_orders,
@@ -199,3 +206,20 @@ SELECT rl.line_id, rl.line_name, days.day,
        coalesce(load.planned, 0) > rl.capacity_per_hour * rl.efficiency_pct * 0.24 AS over_booked
 FROM rl CROSS JOIN days LEFT JOIN load ON load.line_id = rl.line_id AND load.day = days.day
 """
+
+REORDER_PLAN_SQL = f"""
+WITH p AS ({ORDER_MATERIAL_PLAN_SQL}),
+q AS (
+  SELECT p.*, m.unit, m.reorder_point, m.unit_cost, m.supplier_id,
+         greatest(CAST(p.total_need AS DECIMAL(24,6)) - CAST(p.current_stock AS DECIMAL(24,6)), 0)
+           + CAST(m.reorder_point AS DECIMAL(24,6)) AS qty
+  FROM p JOIN raw_materials m ON m.id = p.material_id
+)
+SELECT q.material_id, q.name, q.unit, CAST(round(q.qty, 1) AS DOUBLE) AS order_quantity,
+       CAST(round(q.qty * CAST(q.unit_cost AS DECIMAL(24,6)), 2) AS DOUBLE) AS estimated_cost,
+       q.stockout_date, q.order_by_date,
+       CASE WHEN q.order_by_date IS NULL THEN 'none' WHEN q.order_by_date < DATE '{AS_OF}' THEN 'overdue'
+            WHEN q.order_by_date <= DATE '{AS_OF}' + 7 THEN 'due' ELSE 'planned' END AS urgency,
+       s.name AS supplier_name, s.reliability_score
+FROM q LEFT JOIN suppliers s ON s.id = q.supplier_id
+"""
