@@ -42,3 +42,16 @@ def utc_clock(col: Column | str) -> Column:
     return F.format_string(
         "%02d:%02d:%02d", (secs / 3600).cast("int"), ((secs % 3600) / 60).cast("int"), (secs % 60).cast("int")
     )
+
+
+def ntz_text(col: Column | str) -> Column:
+    """'YYYY-MM-DD HH:MM:SS' of a TIMESTAMP_NTZ from its wall-clock fields.
+
+    Formatting through ``date_format`` would pass the value through the session
+    time zone, which shifts wall-clock times that fall into a daylight-saving gap.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.format_string(
+        "%04d-%02d-%02d %02d:%02d:%02d",
+        F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.second(c),
+    )

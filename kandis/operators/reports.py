@@ -16,12 +16,10 @@ from pyspark.sql.types import ArrayType
 
 from kandis.functions.numbers import exact, half_up
 from kandis.functions.text import phrase_match
+from kandis.functions.times import ntz_text
 from kandis.operators import quality
 from kandis.operators.sales import in_range, unique_sales
 
-_TS_TEXT = "yyyy-MM-dd HH:mm:ss"
-
-
 def json_report(
     summary: DataFrame,
     detail: DataFrame,
@@ -100,7 +98,7 @@ def sales_lookup_report(
 
 
 def _reading_struct(prefix_cols: list[str]) -> F.Column:
-    fields = [F.date_format("timestamp", _TS_TEXT).alias("timestamp")]
+    fields = [ntz_text("timestamp").alias("timestamp")]
     fields += [F.col(c) for c in prefix_cols]
     return F.struct(*fields)
 

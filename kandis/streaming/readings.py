@@ -97,7 +97,11 @@ _HOURLY_SCHEMA = (
 def reading_alerts_hourly_stream(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
     """Per line and clock hour: readings, warnings, criticals and mean temperature."""
     stream = table_stream(spark, tables_dir, "quality_metrics")
-    hourly = stream.groupBy("line_id", F.date_trunc("hour", "timestamp").alias("hour_start")).agg(
+    # Built from the wall-clock fields, so the hour stays zone-less (date_trunc would
+    # pass through the session time zone and merge hours around clock changes).
+    ts = F.col("timestamp")
+    hour = F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+    hourly = stream.groupBy("line_id", hour.alias("hour_start")).agg(
         F.count(F.lit(1)).alias("readings"),
         F.count_if(F.col("status") == "warning").alias("warnings"),
         F.count_if(F.col("status") == "critical").alias("criticals"),
