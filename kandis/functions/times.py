@@ -24,9 +24,14 @@ def utc(value: str | dt.datetime) -> Column:
 
 
 def ntz_seconds(col: Column | str) -> Column:
-    """Whole seconds of a TIMESTAMP_NTZ value since 1970-01-01 00:00:00."""
+    """Whole seconds of a TIMESTAMP_NTZ value since 1970-01-01 00:00:00.
+
+    Built from the wall-clock fields: timestamp arithmetic would pass the value
+    through the session time zone and shift times near clock changes.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.timestamp_diff("SECOND", F.lit(_NTZ_EPOCH).cast("timestamp_ntz"), c)
+    days = F.datediff(c.cast("date"), F.lit(_NTZ_EPOCH[:10]).cast("date")).cast("long")
+    return days * 86400 + F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
 
 
 def epoch_to_timestamp(col: Column | str) -> Column:

@@ -109,3 +109,18 @@ def test_totals_as_of_equals_brute_force(spark):
     got = {r.q: r.cum_v for r in totals_as_of(ev, ["k"], "day", ["v"], qs, "at").collect()}
     for q, k, at in queries:
         assert got[q] == sum(v for kk, d, v in events if kk == k and d <= at), q
+
+
+def test_zone_less_times_ignore_the_session_time_zone(spark):
+    from kandis.functions.times import ntz, ntz_seconds, ntz_text
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 on 2026-03-08 does not exist on New York clocks (daylight saving starts).
+        df = spark.range(1).select(ntz("2026-03-08 02:30:00").alias("t"))
+        row = df.select(ntz_text("t").alias("s"), ntz_seconds("t").alias("n")).collect()[0]
+        assert row.s == "2026-03-08 02:30:00"
+        assert row.n == int(dt.datetime(2026, 3, 8, 2, 30, tzinfo=dt.timezone.utc).timestamp())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
