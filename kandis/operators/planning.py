@@ -350,3 +350,41 @@ def reorder_plan(
         "supplier_name",
         "reliability_score",
     )
+
+
+def supplier_risk(plan: DataFrame, materials: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Suppliers ranked by the open-order need that depends on them.
+
+    Per supplier: materials supplied, their stock value, the value of the need of
+    open orders for them (from :func:`order_material_plan`), how many of them run out,
+    and a risk score = need value x (1 - reliability).  Suppliers are a fixed-size
+    dimension, so one window ranks them.
+    """
+    need = plan.select("material_id", "total_need", "stockout_date")
+    m = materials.select(F.col("id").alias("material_id"), "supplier_id", "current_stock", "unit_cost")
+    j = m.join(need, "material_id", "left")
+    per = j.groupBy("supplier_id").agg(
+        F.count(F.lit(1)).alias("materials"),
+        F.sum(F.round(exact("current_stock") * exact("unit_cost"), 2)).alias("_stock_value"),
+        F.sum(exact("total_need") * exact("unit_cost")).alias("_need_value"),
+        F.count("stockout_date").alias("running_out"),
+    )
+    s = suppliers.select(F.col("id").alias("supplier_id"), F.col("name").alias("supplier_name"), "reliability_score")
+    r = per.join(s, "supplier_id", "inner")
+    need_value = F.coalesce(F.col("_need_value"), F.lit(0))
+    risk = F.round(need_value * (F.lit(1) - exact("reliability_score")), 2)
+    scored = r.withColumn("risk_score", risk.cast("double"))
+    ranked = scored.withColumn(
+        "position", F.row_number().over(Window.orderBy(F.desc("risk_score"), F.asc("supplier_id")))
+    )
+    return ranked.select(
+        "supplier_id",
+        "position",
+        "supplier_name",
+        "reliability_score",
+        "materials",
+        F.col("_stock_value").cast("double").alias("stock_value"),
+        F.round(need_value, 2).cast("double").alias("open_need_value"),
+        "running_out",
+        "risk_score",
+    )

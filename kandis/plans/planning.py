@@ -63,6 +63,13 @@ def run_reorder_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.reorder_plan(plan, t.raw_materials, t.suppliers, AS_OF)
 
 
+def run_supplier_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Suppliers ranked by the open-order need that depends on them."""
+    t = Tables(spark, tables_dir)
+    plan = ops.order_material_plan(t.production_orders, t.products, t.raw_materials, bom_frame(spark))
+    return ops.supplier_risk(plan, t.raw_materials, t.suppliers)
+
+
 def feasibility_from(spark: SparkSession, t: Tables) -> DataFrame:
     return ops.production_feasibility(
         t.production_requests, t.products, t.raw_materials, t.production_lines, t.production_orders,
@@ -223,3 +230,22 @@ SELECT q.material_id, q.name, q.unit, CAST(round(q.qty, 1) AS DOUBLE) AS order_q
        s.name AS supplier_name, s.reliability_score
 FROM q LEFT JOIN suppliers s ON s.id = q.supplier_id
 """
+
+SUPPLIER_RISK_SQL = f"""
+WITH p AS ({ORDER_MATERIAL_PLAN_SQL}),
+per AS (
+  SELECT m.supplier_id, count(*) AS materials,
+         sum(round(CAST(m.current_stock AS DECIMAL(24,6)) * CAST(m.unit_cost AS DECIMAL(24,6)), 2)) AS stock_value,
+         sum(CAST(p.total_need AS DECIMAL(24,6)) * CAST(m.unit_cost AS DECIMAL(24,6))) AS need_value,
+         count(p.stockout_date) AS running_out
+  FROM raw_materials m LEFT JOIN p ON p.material_id = m.id GROUP BY m.supplier_id
+), r AS (
+  SELECT per.*, s.name AS supplier_name, s.reliability_score,
+         CAST(round(coalesce(need_value, 0) * (1 - CAST(s.reliability_score AS DECIMAL(24,6))), 2) AS DOUBLE) AS risk_score
+  FROM per JOIN suppliers s ON s.id = per.supplier_id
+)
+SELECT supplier_id, CAST(row_number() OVER (ORDER BY risk_score DESC, supplier_id) AS INTEGER) AS position,
+       supplier_name, reliability_score, materials, CAST(stock_value AS DOUBLE) AS stock_value,
+       CAST(round(coalesce(need_value, 0), 2) AS DOUBLE) AS open_need_value, running_out, risk_score
+FROM r
+"""
