@@ -57,7 +57,13 @@ def recent_events(events: DataFrame, n: int = 50, retain: int = 200) -> DataFram
         raise ValueError("n must not be negative")
     k = retain if n == 0 else min(n, retain)
     cols = ["seq", "timestamp", "event_type", "agent", "detail", "elapsed"]
-    newest = unique_events(events.select(*cols)).orderBy(F.desc("timestamp"), F.desc("seq")).limit(k)
+    # Pick the newest k distinct events on the narrow (seq, timestamp) pairs, then
+    # fetch only their details; the event texts never go through the shuffle.
+    keys = (
+        events.select("seq", "timestamp").dropDuplicates(["seq"])
+        .orderBy(F.desc("timestamp"), F.desc("seq")).limit(k).select("seq")
+    )
+    newest = unique_events(events.select(*cols).join(F.broadcast(keys), "seq", "left_semi"))
     ranked = newest.withColumn("position", F.row_number().over(Window.orderBy("timestamp", "seq")))
     return ranked.select("position", *cols)
 

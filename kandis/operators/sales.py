@@ -68,8 +68,11 @@ def sales_history_lookup(
     if channel:
         s = s.where(F.col("channel") == F.lit(channel))
     s = s.select("id", "product_id", "date", "quantity", "revenue", "channel", "region")
-    rows = unique_sales(matching_sales(s, products, phrase))
-    top = rows.orderBy(F.desc("date"), F.asc("id")).limit(limit)
+    s = matching_sales(s, products, phrase)
+    # Choose the newest ``limit`` distinct sales on (id, date) alone, then fetch only
+    # those rows, so the wide columns of all matching sales are never shuffled.
+    keys = unique_sales(s.select("id", "date")).orderBy(F.desc("date"), F.asc("id")).limit(limit).select("id")
+    top = unique_sales(s.join(F.broadcast(keys), "id", "left_semi"))
     ranked = top.withColumn(
         "position", F.row_number().over(Window.orderBy(F.desc("date"), F.asc("id")))
     )
