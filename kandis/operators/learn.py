@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +30,8 @@ from kandis.operators.sales import unique_sales
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 STATUS_LABELS = ["ok", "warning", "critical"]
+# Line types with their own feature value; any other type shares the last one.
+LINE_TYPES = ["chocolate", "gummy", "marzipan", "packaging"]
 _FEATURES = ["temp_dev", "humidity_dev", "weight_deviation_pct", "defect_rate_pct", "viscosity_f", "type_idx"]
 
 
@@ -40,10 +42,18 @@ def _labelled(readings: DataFrame, lines: DataFrame) -> DataFrame:
     return r.withColumn("label", label)
 
 
+def _type_index() -> F.Column:
+    expr = None
+    for i, name in enumerate(LINE_TYPES):
+        expr = (F.when if expr is None else expr.when)(F.col("line_type") == name, float(i))
+    return expr.otherwise(float(len(LINE_TYPES)))
+
+
 def _with_features(df: DataFrame, centers: DataFrame) -> DataFrame:
     j = df.join(F.broadcast(centers), "line_type", "left")
     return j.select(
         "*",
+        _type_index().alias("type_idx"),
         F.abs(F.col("temperature_c") - F.col("_t_center")).alias("temp_dev"),
         F.abs(F.col("humidity_pct") - F.col("_h_center")).alias("humidity_dev"),
         F.coalesce(F.col("viscosity"), F.lit(-1.0)).alias("viscosity_f"),
@@ -74,12 +84,15 @@ def reading_status_model(
     weights = counts.select(
         "label", (F.sum("_n").over(Window.partitionBy()) / (3 * F.col("_n"))).alias("weight")
     )
-    train_f = _with_features(train, centers).join(F.broadcast(weights), "label", "inner")
-    test_f = _with_features(test, centers)
+    assemble = VectorAssembler(inputCols=_FEATURES, outputCol="features", handleInvalid="keep")
+    cols = ["id", "label", "weight", "features"]
+    # The assembled training rows feed several passes of the tree learner.
+    train_f = assemble.transform(
+        _with_features(train, centers).join(F.broadcast(weights), "label", "inner")
+    ).select(*cols).persist()
+    test_f = assemble.transform(_with_features(test, centers))
     pipeline = Pipeline(
         stages=[
-            StringIndexer(inputCol="line_type", outputCol="type_idx", handleInvalid="keep"),
-            VectorAssembler(inputCols=_FEATURES, outputCol="features", handleInvalid="keep"),
             RandomForestClassifier(
                 labelCol="label", featuresCol="features", weightCol="weight", numTrees=20, maxDepth=8,
                 maxBins=64, seed=seed,
@@ -88,6 +101,7 @@ def reading_status_model(
     )
     model = pipeline.fit(train_f)
     pred = model.transform(test_f)
+    train_f.unpersist()
     label_of = F.when(F.col("prediction") == 0.0, "ok").when(F.col("prediction") == 1.0, "warning").otherwise("critical")
     return pred.select("id", label_of.alias("predicted_status"))
 
