@@ -388,3 +388,40 @@ def supplier_risk(plan: DataFrame, materials: DataFrame, suppliers: DataFrame) -
         "running_out",
         "risk_score",
     )
+
+
+def line_downtime_impact(
+    orders: DataFrame, lines: DataFrame, as_of: str | dt.date, hours_per_day: int = 24
+) -> DataFrame:
+    """Per line that is not running: the open orders still waiting on it and whether
+    running lines of the same type could absorb them.
+
+    Waiting orders are open (planned or in progress) and end on or after ``as_of``.
+    ``days_to_absorb`` is the waiting units over the combined effective daily rate of
+    the running lines of that type, rounded up; null when there is none.
+    """
+    day = _as_date(as_of)
+    down = lines.where(F.col("status") != "running").select(
+        F.col("id").alias("line_id"), F.col("name").alias("line_name"), "type", "status"
+    )
+    waiting = open_orders(orders).where(F.col("end_date") >= F.lit(day)).groupBy("line_id").agg(
+        F.count(F.lit(1)).alias("open_orders"), F.sum("quantity").alias("open_units")
+    )
+    spare = running_lines(lines).groupBy(F.col("line_type").alias("type")).agg(
+        F.count(F.lit(1)).alias("alternative_lines"),
+        F.sum(exact("capacity_per_hour") * exact("efficiency_pct") / 100).alias("_rate"),
+    )
+    j = down.join(waiting, "line_id", "left").join(spare, "type", "left")
+    units = F.coalesce(F.col("open_units"), F.lit(0))
+    days = F.ceil(F.try_divide(exact(units), F.col("_rate") * hours_per_day)).cast("long")
+    return j.select(
+        "line_id",
+        "line_name",
+        "type",
+        "status",
+        F.coalesce(F.col("open_orders"), F.lit(0)).alias("open_orders"),
+        units.cast("long").alias("open_units"),
+        F.coalesce(F.col("alternative_lines"), F.lit(0)).alias("alternative_lines"),
+        F.col("_rate").cast("double").alias("alternative_rate"),
+        days.alias("days_to_absorb"),
+    )

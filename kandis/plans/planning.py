@@ -70,6 +70,12 @@ def run_supplier_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.supplier_risk(plan, t.raw_materials, t.suppliers)
 
 
+def run_line_downtime_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open orders waiting on lines in maintenance or stopped, and the spare capacity."""
+    t = Tables(spark, tables_dir)
+    return ops.line_downtime_impact(t.production_orders, t.production_lines, AS_OF, HOURS_PER_DAY)
+
+
 def feasibility_from(spark: SparkSession, t: Tables) -> DataFrame:
     return ops.production_feasibility(
         t.production_requests, t.products, t.raw_materials, t.production_lines, t.production_orders,
@@ -249,3 +255,16 @@ SELECT supplier_id, CAST(row_number() OVER (ORDER BY risk_score DESC, supplier_i
        CAST(round(coalesce(need_value, 0), 2) AS DOUBLE) AS open_need_value, running_out, risk_score
 FROM r
 """
+
+LINE_DOWNTIME_IMPACT_SQL = f"""
+WITH {_RATE},
+w AS (SELECT line_id, count(*) AS n, sum(quantity) AS u FROM production_orders
+      WHERE {_OPEN} AND end_date >= DATE '{AS_OF}' GROUP BY 1)
+SELECT l.id AS line_id, l.name AS line_name, l.type, l.status, coalesce(w.n, 0) AS open_orders,
+       CAST(coalesce(w.u, 0) AS BIGINT) AS open_units, coalesce(rate.n, 0) AS alternative_lines,
+       CAST(rate.r8 AS DOUBLE) / 100000000 AS alternative_rate,
+       CAST(CASE WHEN rate.r8 > 0 THEN (CAST(coalesce(w.u, 0) AS HUGEINT) * 100000000 + rate.r8 * {HOURS_PER_DAY} - 1)
+            // (rate.r8 * {HOURS_PER_DAY}) END AS BIGINT) AS days_to_absorb
+FROM production_lines l LEFT JOIN w ON w.line_id = l.id LEFT JOIN rate ON rate.type = l.type
+WHERE l.status <> 'running'
+"""
