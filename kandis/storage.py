@@ -4,9 +4,9 @@ Everything goes under the cluster's shared checkpoint folder, read from the
 session's ``spark.checkpoint.dir`` (or the SparkContext's checkpoint directory).
 When neither is set, the job sets the checkpoint directory to a folder inside the
 session's warehouse directory, which is shared storage on a cluster.  Each job and
-input folder gets its own sub-folder, named from a hash of the input path, so
-rerunning a job on the same input resumes from its checkpoints and a job over
-another input never mixes with it.
+input folder gets its own sub-folder, named from the package version and a hash
+of the input path, so rerunning a job on the same input resumes from its
+checkpoints and a job over another input never mixes with it.
 """
 
 from __future__ import annotations
@@ -39,8 +39,14 @@ def _input_tag(tables_dir: str) -> str:
 
 
 def job_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
-    """Folder for one job's outputs and state over one input folder."""
-    return f"{checkpoint_root(spark)}/kandis/{job}/{_input_tag(tables_dir)}"
+    """Folder for one job's outputs and state over one input folder.
+
+    The package version is part of the path: a release that changes a streaming
+    plan starts from fresh checkpoints instead of failing on incompatible state.
+    """
+    from kandis import __version__
+
+    return f"{checkpoint_root(spark)}/kandis/{__version__}/{job}/{_input_tag(tables_dir)}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
