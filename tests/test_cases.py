@@ -244,3 +244,22 @@ def test_yoy_growth_skips_a_missing_year(spark):
     with pytest.raises(ValueError):
         sales.seasonal_history(s, products, "Schokolade", "summer")
     assert sales.year_over_year(s, products, "vollmilch", 11, 2).count() == 0
+
+
+def test_line_utilisation_spreads_orders_over_their_days(spark):
+    as_of = dt.date(2026, 3, 26)
+    orders = frame(spark, "production_orders", [
+        # 4-day order half inside the period: 1000 units a day.
+        (1, 1, 1, 4000, as_of - dt.timedelta(days=2), as_of + dt.timedelta(days=1), "planned", "high"),
+        # Completed orders and orders ending before they start do not count.
+        (2, 1, 1, 9999, as_of, as_of, "completed", "high"),
+        (3, 1, 1, 9999, as_of, as_of - dt.timedelta(days=1), "planned", "high"),
+        # One-day order on the second line, above its daily capacity.
+        (4, 1, 2, 50000, as_of, as_of, "in_progress", "low"),
+    ])
+    got = {(r.line_id, r.day): r for r in planning.line_utilisation(
+        orders, lines_frame(spark), as_of, as_of + dt.timedelta(days=2)).collect()}
+    assert len(got) == 4 * 3  # four running lines, three days
+    assert got[(1, as_of)].planned_units == 1000.0 and got[(1, as_of + dt.timedelta(days=2))].planned_units == 0.0
+    assert got[(1, as_of)].capacity_units == 45360.0 and not got[(1, as_of)].over_booked
+    assert got[(2, as_of)].over_booked and got[(2, as_of)].utilisation_pct == 126.91
