@@ -62,3 +62,13 @@ def test_newest_readings_use_a_group_limit(spark, sf0001):
 
     plan = _plan(quality.run_recent_readings(spark, sf0001))
     assert "WindowGroupLimit" in plan
+
+
+def test_command_line_lists_every_job(capsys):
+    from kandis.__main__ import jobs, main
+
+    names = set(jobs())
+    assert {"top_products", "production_feasibility", "activity_log", "reading_status_model"} <= names
+    main(["list"])
+    out = capsys.readouterr().out
+    assert "top_products:" in out and len(out.splitlines()) == len(names)
