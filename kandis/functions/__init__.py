@@ -13,6 +13,8 @@ from kandis.functions.numbers import (
 from kandis.functions.text import ascii_fold, phrase_match, shorten
 from kandis.functions.ordering import ordered_position
 from kandis.functions.ids import hex_id
+from kandis.functions.asof import totals_as_of
+from kandis.functions.times import epoch_to_timestamp, ntz, ntz_seconds, ntz_text, utc, utc_clock
 
 __all__ = [
     "EXACT",
@@ -28,4 +30,11 @@ __all__ = [
     "shorten",
     "ordered_position",
     "hex_id",
+    "totals_as_of",
+    "epoch_to_timestamp",
+    "ntz",
+    "ntz_seconds",
+    "ntz_text",
+    "utc",
+    "utc_clock",
 ]
