@@ -8,11 +8,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kandis.llm.decontamination import find_benchmark_text
+from kandis.llm.languages import fit_languages, identify_languages
+from kandis.llm.near_duplicates import group_near_duplicates
 from kandis.llm.packing import pack_documents
+from kandis.llm.quality_ranking import fit_ranking, rank_quality
 from kandis.llm.quality_rules import apply_quality_rules
+from kandis.llm.toxicity import fit_toxicity, score_toxicity
 from kandis.llm.url_filters import judge_urls
 from kandis.llm.warc import read_records, write_archives
 
@@ -35,6 +40,11 @@ def vocabulary_path(name: str = "byte_bpe_50k.tiktoken") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def fold(of: int) -> Column:
+    """The document's number from 0 to ``of - 1``, by which some are held out of training."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % of, F.lit(-1))
+
+
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which pages the crawl rules allow, and the rule that decided."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
@@ -43,6 +53,13 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of those that name one."""
+    documents = table(spark, tables_dir, "documents").select("doc_id", "text", "lang").withColumn("held_out", fold(3) == 1)
+    model = fit_languages(documents.where("not held_out"))
+    return identify_languages(documents.drop("lang"), model).select("doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
 def quality_rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Length, symbol, line and repetition counts of every document, and whether it is kept."""
     return apply_quality_rules(table(spark, tables_dir, "documents").select("doc_id", "text")).select(
@@ -50,12 +67,42 @@ def quality_rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    return group_near_duplicates(table(spark, tables_dir, "documents"))
+
+
 def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its checksum."""
     pieces = pack_documents(table(spark, tables_dir, "documents"), vocabulary_path())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A learned quality score for every document, a fifth of them held out of training."""
+    documents = table(spark, tables_dir, "documents").select("doc_id", "text").withColumn("held_out", fold(5) == 0)
+    labels = table(spark, tables_dir, "labels").where(fold(5) != 0).select("doc_id", F.col("quality").alias("label"))
+    return rank_quality(documents, fit_ranking(documents, labels)).select("doc_id", "held_out", "score", "predicted")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A learned toxicity score for every document, a third of them held out of training."""
+    documents = table(spark, tables_dir, "documents").select("doc_id", "text").withColumn("held_out", fold(3) == 1)
+    labels = table(spark, tables_dir, "labels").where(fold(3) != 1).select("doc_id", F.col("toxic").alias("label"))
+    return score_toxicity(documents, fit_toxicity(documents, labels)).select("doc_id", "held_out", "score", "predicted")
+
+
+def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents hold passages of benchmark items, and how much of them."""
+    found = find_benchmark_text(
+        table(spark, tables_dir, "documents").select("doc_id", "text"), table(spark, tables_dir, "benchmark")
+    )
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive all pages, read the archives back and report every record."""
     index = write_archives(table(spark, tables_dir, "pages"))
