@@ -8,8 +8,9 @@ The join is exact, and looks at few pairs:
 * Of the others, two can only be linked if they share one of their rarest shared shingles.
 * Documents around one rare shingle are first compared with the most typical of them alone.
   This partitions similar documents into groups.  Only documents outside a shingle's largest
-  group are then compared further, and only with members of other groups whose size and
-  number of shared shingles, the union of what others hold, still allow a link.
+  group are then compared further, and only with members of other groups that a bound on
+  their overlap leaves open: both overlap inside the typical document by what each has in
+  common with it, and outside it by what each shares with anything else.
 
 A group of many thousand copies so costs one comparison per copy, not per pair.
 """
@@ -135,8 +136,11 @@ def _find_shared(table: pa.Table) -> pa.Table:
 
 
 def _assemble(least: int):
-    """Per document of a batch: its size, the key of its set and its shared shingles."""
-    schema = pa.schema([("doc_id", pa.int64()), ("n", pa.int32()), ("key", pa.binary()), ("shared", pa.list_(pa.int64()))])
+    """Per document of a batch: its size, the key of its set and its shared shingles, rarest
+    first, with the mean number of sets that hold one (``common``)."""
+    schema = pa.schema([
+        ("doc_id", pa.int64()), ("n", pa.int32()), ("key", pa.binary()), ("common", pa.float64()), ("shared", pa.list_(pa.int64())),
+    ])
 
     def run(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
@@ -153,60 +157,86 @@ def _assemble(least: int):
         keep = held_by > 1
         owners, held_by, shingles = owners[keep], held_by[keep], shingles[keep]
         order = np.lexsort((shingles, held_by, owners))
-        owners, shingles = owners[order], shingles[order].view(np.int64)
+        owners, shingles, held_by = owners[order], shingles[order].view(np.int64), held_by[order]
         sets = len({d["owner"] for d in home["documents"]} | {-1})
         edges, given, out = np.searchsorted(owners, np.arange(sets + 1)), set(), []
         for d in home["documents"]:
-            owner, shared = d.pop("owner"), None
+            owner, shared, common = d.pop("owner"), None, None
             if owner >= 0 and owner not in given:
                 given.add(owner)
-                own = shingles[edges[owner]:edges[owner + 1]]
-                shared = own if 100 * len(own) >= least * d["n"] else None
-            out.append(d | {"shared": shared})
+                own = slice(edges[owner], edges[owner + 1])
+                if 100 * (own.stop - own.start) >= least * d["n"]:
+                    shared, common = shingles[own], float(held_by[own].sum() / d["n"])
+            out.append(d | {"shared": shared, "common": common})
         return pa.Table.from_pylist(out, schema=schema)
 
     return run
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs of keys (``a``, ``b``) whose sets are similar enough."""
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of keys (``a``, ``b``) with their ``overlap``, and whether they are ``linked``."""
     one = lambda name: sets.select(F.col("key").alias(name), F.struct("n", "shared").alias(f"set_{name}"))
-    both = F.size(F.array_intersect("set_a.shared", "set_b.shared"))
     return (
         pairs.join(one("a"), "a").join(one("b"), "b")
-        .where(both * (100 + percent) >= percent * (F.col("set_a.n") + F.col("set_b.n"))).select("a", "b")
+        .withColumn("overlap", F.size(F.array_intersect("set_a.shared", "set_b.shared")))
+        .select("a", "b", "overlap", _may_link(F.col("overlap"), F.col("set_a.n"), F.col("set_b.n"), percent).alias("linked"))
+    )
+
+
+def _may_link(overlap: Column, n_a: Column, n_b: Column, percent: int) -> Column:
+    """Whether sets of these sizes are similar enough with this overlap."""
+    return overlap * (100 + percent) >= percent * (n_a + n_b)
+
+
+def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest shared shingles of each set, one of which every linked set shares.
+
+    The larger of two linked sets shares ``percent`` of itself, the smaller even more, and so
+    has fewer shingles to look at: those marked ``few``.
+    """
+    s, n = F.size("shared"), F.col("n")
+    many = s - F.ceil(n * percent / 100).cast("int") + 1
+    few = s - F.ceil(n * 2 * percent / (100 + percent)).cast("int") + 1
+    return sets.select("key", "n", s.alias("s"), "common", F.posexplode(F.slice("shared", 1, many)).alias("at", "shingle"), few.alias("f")).select(
+        "shingle", (F.col("at") < F.col("f")).alias("few"), "common", F.struct("n", "key", "s").alias("set")
     )
 
 
 def _link_sets(sets: DataFrame, percent: int) -> DataFrame:
     """``node`` and ``component`` of every set that is linked with another."""
     spark = sets.sparkSession
-    needed = F.ceil(F.col("n") * percent / 100)
-    # Two linked sets share at least one of these: what is left is too little for a link.
-    rare = materialize(spark, sets.select(
-        "key", "n", F.size("shared").alias("s"), F.explode(F.slice("shared", 1, F.size("shared") - needed.cast("int") + 1)).alias("shingle")
-    ))
-    typical = rare.groupBy("shingle").agg(F.max(F.struct((F.col("s") / F.col("n")).alias("part"), "key")).alias("typical"), F.count("*").alias("held"))
-    around = rare.join(typical.where("held > 1"), "shingle")
-    stars = around.where("key <> typical.key").groupBy(F.col("key").alias("a")).agg(F.max("typical")["key"].alias("b"))
-    links = materialize(spark, _linked(stars, sets, percent))
+    rare = _rare_shingles(sets, percent)
+    typical = rare.groupBy("shingle").agg(F.max(F.struct("common", "set.key")).alias("typical"), F.count_if("few").alias("few_held"), F.count("*").alias("held"))
+    around = materialize(spark, rare.join(typical.where("held > 1 and few_held > 0").select("shingle", "typical"), "shingle"))
+    stars = around.where("set.key <> typical.key").groupBy(F.col("set.key").alias("a")).agg(F.max("typical")["key"].alias("b"))
+    compared = materialize(spark, _compared(stars, sets, percent))
+    links = compared.where("linked").select("a", "b")
     groups = connected_components(links)
 
-    grouped = materialize(spark, around.select("shingle", "key", "n", "s").join(
-        groups.withColumnRenamed("node", "key"), "key", "left"
-    ).withColumn("component", F.coalesce("component", "key")))
-    largest = (
-        grouped.groupBy("shingle", "component").count().groupBy("shingle")
-        .agg(F.max(F.struct("count", "component"))["component"].alias("largest"), F.count("*").alias("groups")).where("groups > 1")
+    known = compared.select(F.col("a").alias("key"), F.struct(F.col("b").alias("centre"), "overlap").alias("star"))
+    members = materialize(
+        spark, around.select("shingle", "few", "set", "set.key").join(known, "key", "left")
+        .join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("group", F.coalesce("component", "key"))
+        .select("shingle", "group", F.struct("set.*", "few", "star").alias("set")),
     )
-    open_ = grouped.join(largest, "shingle")
-    outside = open_.where("component <> largest").select(
-        "shingle", F.col("key").alias("a"), F.col("n").alias("n_a"), F.col("s").alias("s_a"), F.col("component").alias("group_a")
+    largest = (
+        members.groupBy("shingle", "group").count().groupBy("shingle")
+        .agg(F.max(F.struct("count", "group"))["group"].alias("largest"), F.count("*").alias("groups")).where("groups > 1").drop("groups")
     )
-    may_link: Column = F.least("s", "s_a") * (100 + percent) >= percent * (F.col("n") + F.col("n_a"))
-    once = (F.col("component") == F.col("largest")) | (F.col("a") < F.col("key"))
-    pairs = outside.join(open_, "shingle").where((F.col("component") != F.col("group_a")) & may_link & once).select("a", F.col("key").alias("b"))
-    return connected_components(links.union(_linked(pairs.distinct(), sets, percent)))
+    open_ = members.join(largest, "shingle")
+    outside = open_.where("group <> largest").select("shingle", F.col("group").alias("own"), F.col("set").alias("x"))
+    inside = lambda x: F.col(f"{x}.star.overlap")
+    beyond = lambda x: F.col(f"{x}.s") - inside(x)
+    overlap = F.when(
+        F.col("x.star.centre") == F.col("set.star.centre"),
+        F.least(inside("x"), inside("set")) + F.least(beyond("x"), beyond("set")),
+    ).otherwise(F.least("x.s", "set.s"))
+    smaller_few = F.when(F.struct("x.n", "x.key") < F.struct("set.n", "set.key"), F.col("x.few")).otherwise(F.col("set.few"))
+    pairs = outside.join(open_, "shingle").where(
+        (F.col("group") != F.col("own")) & ((F.col("group") == F.col("largest")) | (F.col("x.key") < F.col("set.key")))
+        & smaller_few & _may_link(overlap, F.col("x.n"), F.col("set.n"), percent)
+    ).select(F.col("x.key").alias("a"), F.col("set.key").alias("b"))
+    return connected_components(links.union(_compared(pairs.distinct(), sets, percent).where("linked").select("a", "b")))
 
 
 def group_near_duplicates(documents: DataFrame, percent: int = 75, text: str = "text") -> DataFrame:
@@ -224,9 +254,9 @@ def group_near_duplicates(documents: DataFrame, percent: int = 75, text: str = "
     found = materialize(spark, (
         texts.mapInArrow(_postings(ranges), _POSTINGS_DDL)
         .groupBy("place").applyInArrow(_find_shared, _POSTINGS_DDL)
-        .groupBy("batch").applyInArrow(_assemble(percent), "doc_id long, n int, key binary, shared array<long>")
+        .groupBy("batch").applyInArrow(_assemble(percent), "doc_id long, n int, key binary, common double, shared array<long>")
     ))
-    sets = materialize(spark, found.where("shared is not null").groupBy("key").agg(F.first("n").alias("n"), F.first("shared").alias("shared")))
+    sets = materialize(spark, found.where("shared is not null").groupBy("key").agg(F.first("n").alias("n"), F.max("common").alias("common"), F.first("shared").alias("shared")))
     components = _link_sets(sets, percent)
     labelled = found.select("doc_id", "n", "key").join(components.withColumnRenamed("node", "key"), "key", "left").withColumn(
         "component", F.coalesce("component", "key")
