@@ -30,6 +30,9 @@ from kandis.storage import materialize
 #: How the byte-level vocabulary splits text before it merges bytes.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Rows of a table that every task may hold.
+_SMALL = 100_000
+
 
 @lru_cache(maxsize=2)
 def load_vocabulary(path: str) -> tiktoken.Encoding:
@@ -80,6 +83,9 @@ def _into_blocks(tokens: DataFrame, block_tokens: int) -> DataFrame:
         "queue", "part", F.coalesce(F.sum("n").over(so_far), F.lit(0)).alias("offset"),
         F.sum("n").over(Window.partitionBy("queue")).alias("total"),
     )
+    parts = materialize(tokens.sparkSession, parts)
+    if parts.count() <= _SMALL:  # beyond that, the tokens are shuffled once more
+        parts = F.broadcast(parts)
     n = max(1, -(-(by_part.agg(F.sum("n")).first()[0] or 0) // block_tokens))
     exact = lambda x: f"cast({x} as decimal(18,0))"
     return (
