@@ -22,8 +22,24 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+#: Characters hashed in one go; the arrays of a step take about forty bytes for each.
+_STEP = 1 << 20
+
+
 def word_hashes(texts: list[str | None], word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash for every word of all texts, and the number of words in each text."""
+    hashes, counts, at, size = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], 0, 0
+    for i, text in enumerate(texts):
+        size += len(text or "")
+        if size >= _STEP or i == len(texts) - 1:
+            own, n = _hash_words(texts[at:i + 1], word_bytes)
+            hashes.append(own)
+            counts.append(n)
+            at, size = i + 1, 0
+    return np.concatenate(hashes), np.concatenate(counts)
+
+
+def _hash_words(texts: list[str | None], word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     raw = [(t or "").encode() for t in texts]
     data = _LOWER[np.frombuffer(b"\n".join([*raw, b""]), np.uint8)]
     inside = word_bytes[data]

@@ -61,7 +61,7 @@ def _clusters(x: np.ndarray, k: int) -> np.ndarray:
     return centres
 
 
-def fit_languages(labelled: DataFrame, sample: int = 4000, clusters: int = 4, text: str = "text", lang: str = "lang") -> Model:
+def fit_languages(labelled: DataFrame, sample: int = 2000, clusters: int = 4, text: str = "text", lang: str = "lang") -> Model:
     """Learn from about ``sample`` labelled texts, as many from each language.
 
     The sample is chosen by a hash of the text, so it is the same on every run.  Rows without
@@ -81,7 +81,7 @@ def fit_languages(labelled: DataFrame, sample: int = 4000, clusters: int = 4, te
     names = np.array([r["lang"] for r in vectors], object)
     counted = np.array([np.frombuffer(r["grams"], np.uint16) for r in vectors], np.float32)
     names, counted = names[counted.any(axis=1)], counted[counted.any(axis=1)]
-    weights = np.log((1 + len(counted)) / (1 + (counted > 0).sum(axis=0))) + 1
+    weights = (np.log((1 + len(counted)) / (1 + (counted > 0).sum(axis=0))) + 1).astype(np.float32)
     x = _scaled(np.sqrt(counted) * weights)
     languages, centroids = [], []
     for name in sorted(set(names)):
