@@ -14,6 +14,6 @@ Layout:
     streaming/  Structured Streaming jobs over readings and event logs
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]

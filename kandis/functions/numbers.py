@@ -60,7 +60,9 @@ def plain_number_text(col: Column | str) -> Column:
     c = _c(col)
     digits = F.regexp_replace(c.cast(DecimalType(38, 18)).cast("string"), "0+$", "")
     plain = F.when(digits.endswith("."), F.concat(digits, F.lit("0"))).otherwise(digits)
-    return F.when(F.abs(c) < F.lit(1e19), plain).otherwise(c.cast("string"))
+    return F.when(F.abs(c) < F.lit(1e19), plain).otherwise(
+        F.coalesce(F.concat(c.cast(DecimalType(38, 0)).cast("string"), F.lit(".0")), c.cast("string"))
+    )
 
 
 def thousands_text(col: Column | str) -> Column:

@@ -160,14 +160,25 @@ def notification_outbox(overview: DataFrame, health: DataFrame) -> DataFrame:
     )
 
 
-def action_events(records: DataFrame, key: str, ts: Column) -> DataFrame:
-    """Activity-log rows (action_executed by System) for action records with ``detail``."""
+def with_record_key(records: DataFrame) -> DataFrame:
+    """Records with a ``record_key`` made of all their values: a changed alert is a new record."""
+    return records.withColumn("record_key", F.sha2(F.to_json(F.struct(*records.columns), {"ignoreNullFields": "false"}), 256))
+
+
+def action_events(records: DataFrame, ts: Column) -> DataFrame:
+    """Activity-log rows (action_executed by System) for keyed action records with ``detail``.
+
+    ``data`` holds the whole record.
+    """
+    payload = [x for c in records.columns if c not in ("detail", "record_key") for x in (F.lit(c), F.col(c).cast("string"))]
     return records.select(
-        F.col(key).cast("string").alias("action_key"),
-        ts.alias("timestamp"),
+        "record_key",
+        F.lit(None).cast("long").alias("seq"),
+        ts.alias("ts"),
         F.lit("action_executed").alias("event_type"),
         F.lit(SYSTEM_AGENT).alias("agent"),
         "detail",
         F.lit(None).cast("double").alias("elapsed"),
-        F.create_map(F.lit("action_key"), F.col(key).cast("string")).alias("data"),
+        F.create_map(*payload).alias("data"),
+        F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz")), "HH:mm:ss").alias("time_str"),
     )

@@ -63,7 +63,7 @@ def recent_events(events: DataFrame, n: int = 50, retain: int = 200) -> DataFram
         events.select("seq", "timestamp").dropDuplicates(["seq"])
         .orderBy(F.desc("timestamp"), F.desc("seq")).limit(k).select("seq")
     )
-    newest = unique_events(events.select(*cols).join(F.broadcast(keys), "seq", "left_semi"))
+    newest = unique_events(events.select(*cols).join(keys, "seq", "left_semi"))
     ranked = newest.withColumn("position", F.row_number().over(Window.orderBy("timestamp", "seq")))
     return ranked.select("position", *cols)
 

@@ -319,8 +319,8 @@ def reorder_plan(
 ) -> DataFrame:
     """Purchase plan per material needed by open orders.
 
-    ``plan`` is :func:`order_material_plan`'s output.  The order quantity covers the
-    open-order need beyond current stock and restores the reorder point; the
+    ``plan`` is :func:`order_material_plan`'s output.  The order quantity is what
+    open orders and the reorder point need beyond current stock, or nothing; the
     urgency compares the latest order day with ``as_of``: overdue, due within
     ``soon_days``, planned, or none when stock never runs out.
     """
@@ -330,8 +330,7 @@ def reorder_plan(
         F.col("id").alias("supplier_id"), F.col("name").alias("supplier_name"), "reliability_score"
     )
     j = plan.join(m, "material_id", "inner").join(s, "supplier_id", "left")
-    shortfall = F.greatest(exact("total_need") - exact("current_stock"), F.lit(0))
-    qty = shortfall + exact("reorder_point")
+    qty = F.greatest(exact("total_need") + exact("reorder_point") - exact("current_stock"), F.lit(0))
     urgency = (
         F.when(F.col("order_by_date").isNull(), "none")
         .when(F.col("order_by_date") < F.lit(day), "overdue")

@@ -111,7 +111,9 @@ def line_quality_report(
     recent = quality.recent_readings(readings, lines, hours)
     summary = quality.reading_summary(recent)
     trend = quality.anomaly_summary(readings, lines, lookback, threshold)
-    details = quality.anomaly_details(readings, lines, lookback, limit)
+    details = quality.anomaly_details(readings, lines, lookback, limit).join(
+        quality.newest_readings(readings, lookback).select("id", "viscosity"), "id"
+    )
     shown_rows = recent.where(F.col("rn") <= shown).groupBy("line_id").agg(
         F.array_sort(F.collect_list(F.struct(
             "rn", _reading_struct(["temperature_c", "humidity_pct", "weight_deviation_pct", "viscosity",
@@ -119,8 +121,8 @@ def line_quality_report(
     )
     anomaly_rows = details.groupBy("line_id").agg(
         F.array_sort(F.collect_list(F.struct(
-            "rank", _reading_struct(["status", "temperature_c", "humidity_pct", "weight_deviation_pct",
-                                     "defect_rate_pct"]).alias("r")))).alias("_anoms")
+            "rank", _reading_struct(["temperature_c", "humidity_pct", "weight_deviation_pct", "viscosity",
+                                     "defect_rate_pct", "status"]).alias("r")))).alias("_anoms")
     )
     summary_cols = [c for c in summary.columns if c != "line_id"]
     j = (

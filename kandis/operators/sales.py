@@ -56,23 +56,28 @@ def sales_history_lookup(
     start: str | dt.date,
     end: str | dt.date,
     channel: str | None = None,
-    limit: int = 100,
+    limit: int | None = 100,
 ) -> DataFrame:
     """Newest ``limit`` sales (date descending, id ascending) of matching products.
 
-    An empty or missing channel applies no channel filter.
+    An empty or missing channel applies no channel filter.  Without a limit all sales of
+    the period come back, for true totals, and ``position`` is null.
     """
-    if limit < 0:
+    if limit is not None and limit < 0:
         raise ValueError("limit must not be negative")
     s = sales.where(in_range("date", start, end))
     if channel:
         s = s.where(F.col("channel") == F.lit(channel))
     s = s.select("id", "product_id", "date", "quantity", "revenue", "channel", "region")
     s = matching_sales(s, products, phrase)
+    if limit is None:
+        return unique_sales(s).select(
+            "id", F.lit(None).cast("int").alias("position"), "date", "product_name", "quantity", "revenue", "channel", "region"
+        )
     # Choose the newest ``limit`` distinct sales on (id, date) alone, then fetch only
     # those rows, so the wide columns of all matching sales are never shuffled.
     keys = unique_sales(s.select("id", "date")).orderBy(F.desc("date"), F.asc("id")).limit(limit).select("id")
-    top = unique_sales(s.join(F.broadcast(keys), "id", "left_semi"))
+    top = unique_sales(s.join(keys, "id", "left_semi"))
     ranked = top.withColumn(
         "position", F.row_number().over(Window.orderBy(F.desc("date"), F.asc("id")))
     )

@@ -1,9 +1,10 @@
 """Action jobs: purchase orders for reorder alerts and material shortfalls,
 production runs for feasible requests and notifications for lines with issues.
 
-Each job appends its records to an outbox table and its activity texts to an
-activity-log table under the job's folder, skipping records already there, and
-returns the records of this run.
+Each job appends its records to its outbox table and returns them.  A record is new
+unless an equal one is there already, so running a job again adds nothing, while a line
+that turns from warning to critical is reported again.  All jobs write what they did to
+one action log, with the columns of the activity log and the whole record as ``data``.
 """
 
 from __future__ import annotations
@@ -17,16 +18,16 @@ from kandis.operators import supply
 from kandis.operators.dashboard import line_health
 from kandis.plans import dashboard as dash
 from kandis.plans import planning
-from kandis.storage import append_new, job_folder, materialize
+from kandis.storage import append_new, materialize, record_folder
 from kandis.plans.supply import REORDER_ALERTS_SQL, REQUEST_NEEDS_CTE
 from kandis.sources.tables import Tables
 
 
-def _publish(spark: SparkSession, job: str, tables_dir: str, records: DataFrame, key: str) -> None:
-    folder = job_folder(spark, job, tables_dir)
-    append_new(spark, records, folder + "/outbox", [key] if isinstance(key, str) else key)
-    events = ops.action_events(records, key, F.unix_micros(F.current_timestamp()) / 1_000_000)
-    append_new(spark, events, folder + "/activity_log", ["action_key"])
+def _publish(spark: SparkSession, job: str, tables_dir: str, records: DataFrame) -> None:
+    keyed = ops.with_record_key(records)
+    append_new(spark, keyed, record_folder(spark, job, tables_dir))
+    if "detail" in records.columns:
+        append_new(spark, ops.action_events(keyed, F.current_timestamp()), record_folder(spark, "action_log", tables_dir))
 
 
 def purchase_orders_from(t: Tables) -> DataFrame:
@@ -36,7 +37,7 @@ def purchase_orders_from(t: Tables) -> DataFrame:
 
 def run_purchase_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = materialize(spark, purchase_orders_from(Tables(spark, tables_dir)))
-    _publish(spark, "purchase_orders", tables_dir, records, "request_id")
+    _publish(spark, "purchase_orders", tables_dir, records)
     return records
 
 
@@ -48,8 +49,7 @@ def shortfall_orders_from(spark: SparkSession, t: Tables) -> DataFrame:
 
 def run_shortfall_purchase_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = materialize(spark, shortfall_orders_from(spark, Tables(spark, tables_dir)))
-    folder = job_folder(spark, "shortfall_purchase_orders", tables_dir)
-    append_new(spark, records, folder + "/outbox", ["po_number"])
+    _publish(spark, "shortfall_purchase_orders", tables_dir, records)
     return records
 
 
@@ -63,7 +63,7 @@ def scheduled_runs_from(spark: SparkSession, t: Tables) -> DataFrame:
 
 def run_scheduled_production(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = materialize(spark, scheduled_runs_from(spark, Tables(spark, tables_dir)))
-    _publish(spark, "scheduled_production", tables_dir, records, "request_id")
+    _publish(spark, "scheduled_production", tables_dir, records)
     return records.drop("detail")
 
 
@@ -74,7 +74,7 @@ def notifications_from(t: Tables) -> DataFrame:
 
 def run_notification_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = materialize(spark, notifications_from(Tables(spark, tables_dir)))
-    _publish(spark, "notification_outbox", tables_dir, records, "request_id")
+    _publish(spark, "notification_outbox", tables_dir, records)
     return records
 
 

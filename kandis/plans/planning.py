@@ -224,8 +224,8 @@ REORDER_PLAN_SQL = f"""
 WITH p AS ({ORDER_MATERIAL_PLAN_SQL}),
 q AS (
   SELECT p.*, m.unit, m.reorder_point, m.unit_cost, m.supplier_id,
-         greatest(CAST(p.total_need AS DECIMAL(24,6)) - CAST(p.current_stock AS DECIMAL(24,6)), 0)
-           + CAST(m.reorder_point AS DECIMAL(24,6)) AS qty
+         greatest(CAST(p.total_need AS DECIMAL(24,6)) + CAST(m.reorder_point AS DECIMAL(24,6))
+                  - CAST(p.current_stock AS DECIMAL(24,6)), 0) AS qty
   FROM p JOIN raw_materials m ON m.id = p.material_id
 )
 SELECT q.material_id, q.name, q.unit, CAST(round(q.qty, 1) AS DOUBLE) AS order_quantity,

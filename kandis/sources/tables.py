@@ -9,6 +9,8 @@ of turning into nulls.
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -29,10 +31,17 @@ def _shape(schema: StructType) -> list[tuple[str, str]]:
 
 
 def check_schema(spark: SparkSession, path: str, declared: StructType) -> None:
-    """Raise :class:`SchemaMismatch` when the files' schema differs from ``declared``."""
-    found = spark.read.option("mergeSchema", "true").parquet(path).schema
-    if _shape(found) != _shape(declared):
-        raise SchemaMismatch(f"{path}: found {_shape(found)}, declared {_shape(declared)}")
+    """Raise :class:`SchemaMismatch` when any file's schema differs from ``declared``."""
+    partitions = {f.name for f in spark.read.parquet(path).schema} - {f.name for f in declared}
+    read = spark.read.option("basePath", path) if partitions else spark.read
+
+    def check(file: str) -> None:
+        found = read.parquet(file).schema
+        if _shape(found) != _shape(declared):
+            raise SchemaMismatch(f"{file}: found {_shape(found)}, declared {_shape(declared)}")
+
+    with ThreadPool(16) as pool:
+        pool.map(check, spark.read.parquet(path).inputFiles())
 
 
 def load_table(

@@ -56,14 +56,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def append_new(spark: SparkSession, df, path: str, keys: list[str]) -> None:
-    """Append the rows of ``df`` whose ``keys`` are not in the table at ``path`` yet.
+def record_folder(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """Folder of a table of records that outlives releases of this package."""
+    return f"{checkpoint_root(spark)}/kandis/records/{name}/{_input_tag(tables_dir)}"
+
+
+def append_new(spark: SparkSession, df, path: str) -> None:
+    """Append the rows of ``df`` whose ``record_key`` is not in the table at ``path`` yet.
 
     Rerunning a job therefore appends nothing twice.
     """
     if path_exists(spark, path):
-        seen = spark.read.parquet(path).select(*keys).distinct()
-        df = df.join(seen, keys, "left_anti")
+        df = df.join(spark.read.parquet(path).select("record_key"), "record_key", "left_anti")
     df.write.mode("append").parquet(path)
 
 

@@ -8,22 +8,11 @@ state holds one key per event, which a RocksDB state store keeps on disk.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
 
 from kandis.operators import events as ev
-from kandis.streaming.common import batch_writer, latest_per_key, read_batches, run_to_end, table_stream
-
-# The state function runs in Python workers that may not have this package on
-# their path, so it is shipped by value and uses only the names defined here.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from kandis.streaming.common import batch_writer, latest_per_key, read_batches, run_all_to_end, run_to_end, table_stream
 
 _STATUS_EVENTS = ("agent_start", "agent_end", "error")
 
@@ -42,71 +31,52 @@ def tail_events(
 ) -> DataFrame:
     """Deliver every event from ``since_epoch`` on to each consumer independently.
 
-    Each consumer has its own stream, sink and checkpoint, so a slow consumer
-    neither loses events nor holds back another.
+    Each consumer has its own stream, sink and checkpoint, and all run side by side, so
+    a slow or failing consumer neither loses events nor holds back another.
     """
     cols = ["seq", "timestamp", "event_type", "agent", "detail"]
-    parts = []
+    tails, parts = {}, []
     for consumer in consumers:
         stream = table_stream(spark, tables_dir, "activity_events")
         tail = stream.where(F.col("timestamp") >= F.lit(float(since_epoch))).dropDuplicates(["seq"]).select(*cols)
-        out = f"{folder}/{consumer}/events"
-        run_to_end(
-            tail.writeStream.format("parquet").option("path", out).outputMode("append"),
-            f"{folder}/{consumer}/_checkpoint",
+        tails[f"{folder}/{consumer}/_checkpoint"] = (
+            tail.writeStream.format("parquet").option("path", f"{folder}/{consumer}/events").outputMode("append")
         )
-        parts.append(spark.read.parquet(out).select(F.lit(consumer).alias("consumer"), *cols))
+    run_all_to_end(tails)
+    for consumer in consumers:
+        events = spark.read.parquet(f"{folder}/{consumer}/events")
+        parts.append(events.select(F.lit(consumer).alias("consumer"), *cols))
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)
     return result
 
 
-_STATE_SCHEMA = "event_type string, ts double, seq long, clock double"
-_OUT_SCHEMA = "agent string, event_type string, status_ts double, status_seq long, clock double"
-
-
-def _track_agent(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep an agent's last status event by (timestamp, seq) and its event clock.
-
-    A late event that sorts before the stored one does not replace it.
-    """
-    (agent,) = key
-    if state.exists:
-        kind, ts, seq, clock = state.get
-    else:
-        kind, ts, seq, clock = None, None, None, None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        top = float(pdf["timestamp"].max())
-        clock = top if clock is None else max(clock, top)
-        status = pdf[pdf["event_type"].isin(_STATUS_EVENTS)]
-        if not status.empty:
-            best = status.sort_values(["timestamp", "seq"]).iloc[-1]
-            cand = (float(best["timestamp"]), int(best["seq"]))
-            if ts is None or cand > (ts, seq):
-                kind, ts, seq = str(best["event_type"]), cand[0], cand[1]
-    state.update((kind, ts, seq, clock))
-    yield pd.DataFrame(
-        {"agent": [agent], "event_type": [kind], "status_ts": [ts], "status_seq": [seq], "clock": [clock]}
-    )
+_OUT_SCHEMA = "agent string, last struct<event_type: string, ts: double, seq: long>, clock double"
 
 
 def agent_status_stream(spark: SparkSession, tables_dir: str, folder: str, idle_after: float = 5.0) -> DataFrame:
-    """Maintain per-agent state from the stream and return the current states.
+    """Maintain per-agent state from the stream; writes and returns the status table.
+
+    An agent's last status event by (timestamp, seq) counts, however late events arrive.
+    Spark aggregates them before the shuffle, so a busy agent is no burden to one task.
 
     The idle timer runs on event time: an agent that ended is 'done' until the
     stream's clock (its newest event time) is ``idle_after`` seconds past the end,
     then 'idle'; any newer status event replaces the pending timer.
     """
     stream = table_stream(spark, tables_dir, "activity_events").select("agent", "timestamp", "seq", "event_type")
-    states = stream.groupBy("agent").applyInPandasWithState(
-        _track_agent, _OUT_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+    is_status = F.col("event_type").isin(*_STATUS_EVENTS)
+    states = stream.groupBy("agent").agg(
+        F.max_by(
+            F.struct("event_type", F.col("timestamp").alias("ts"), "seq"), F.when(is_status, F.struct("timestamp", "seq"))
+        ).alias("last"),
+        F.max("timestamp").alias("clock"),
     )
     updates = f"{folder}/updates"
     run_to_end(states.writeStream.foreachBatch(batch_writer(updates)).outputMode("update"), f"{folder}/_checkpoint")
-    return current_agent_states(spark, updates, idle_after)
+    current_agent_states(spark, updates, idle_after).write.mode("overwrite").parquet(f"{folder}/status")
+    return spark.read.parquet(f"{folder}/status")
 
 
 def current_agent_states(spark: SparkSession, updates: str, idle_after: float = 5.0) -> DataFrame:
@@ -114,7 +84,7 @@ def current_agent_states(spark: SparkSession, updates: str, idle_after: float =
     latest = latest_per_key(batches, ["agent"])
     # One row per agent: the stream's clock is the newest event time of any agent.
     clock = F.max("clock").over(Window.partitionBy())
-    kind, ts = F.col("event_type"), F.col("status_ts")
+    kind, ts = F.col("last.event_type"), F.col("last.ts")
     status = (
         F.when(kind == "agent_start", "working")
         .when(kind == "error", "error")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -33,10 +34,11 @@ def table_stream(
     """The table's Parquet files as a stream with the declared schema.
 
     A table stored as a folder is watched as a folder; a table stored as a single
-    file is watched through its parent folder with a file-name filter.
+    file is watched through its parent folder with a file-name filter.  Files are read
+    whatever their age: a backfill may carry old file times.
     """
     path = table_path(tables_dir, name)
-    reader = spark.readStream.schema(SCHEMAS[name]).format("parquet")
+    reader = spark.readStream.schema(SCHEMAS[name]).format("parquet").option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_dir(spark, path):
@@ -45,15 +47,30 @@ def table_stream(
     return reader.option("pathGlobFilter", base).load(parent)
 
 
-def run_to_end(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> None:
+def run_to_end(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything available now, then stop (resumes from ``checkpoint``)."""
-    w = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    if name:
-        w = w.queryName(name)
-    query = w.start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(f"stream {name or checkpoint} failed: {query.exception()}")
+    run_all_to_end({checkpoint: writer})
+
+
+def run_all_to_end(writers: dict[str, DataStreamWriter]) -> None:
+    """Run independent streams side by side, each with the checkpoint that names it.
+
+    A stream that fails stops no other; failures are reported once all have ended.
+    """
+    failed = {}
+    queries = {}
+    for checkpoint, writer in writers.items():
+        try:
+            queries[checkpoint] = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        except Exception as error:
+            failed[checkpoint] = error
+    for checkpoint, query in queries.items():
+        try:
+            query.awaitTermination()
+        except StreamingQueryException as error:
+            failed[checkpoint] = error
+    if failed:
+        raise RuntimeError(f"streams failed: {failed}")
 
 
 def batch_writer(path: str, partition_by: list[str] | None = None) -> Callable[[DataFrame, int], None]:

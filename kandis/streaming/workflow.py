@@ -1,128 +1,42 @@
 """Streaming jobs over the feasibility workflow: step states and approval decisions.
 
-Step states are kept per run with ``applyInPandasWithState``: the declared steps
-(from the earliest pipeline_start by time, then seq) and each step's last event by
-(time, seq), so late and repeated deliveries cannot move a step backwards.  The
-stream's watermark trails its newest event time by ``watermark`` (30 days by
-default); events later than that are not applied.  A run's state is evicted once
-the watermark passes a day after its completion (or 30 days after its last event
-for runs that never complete), so state does not grow with history.  Event-time
-timeouts also let a run-to-end trigger finish, which processing-time timeouts
-would not.
-
-Approvals depend on event times, not on arrival: a completion that arrives after
-the decision still validates it.  Both streams are therefore ingested into
-batch-partitioned tables and the approval state is derived from everything
-ingested so far.
+A step's state depends on the time of its events, not on their arrival, and an event may
+arrive however late.  Each micro-batch is therefore added to a table of events, and the
+states of the runs it names are derived again from all their events.  Runs without new
+events are not touched, and repeated deliveries change nothing.
+
+Approvals depend on event times too: a completion that arrives after the decision still
+validates it.  Both streams are ingested into batch-partitioned tables and the approval
+state is derived from everything ingested so far.
 """
 
 from __future__ import annotations
 
-import sys
-import json
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
 
 from kandis.operators import workflow as wf
 from kandis.sources.schemas import DECISIONS, WORKFLOW_EVENTS
 from kandis.streaming.common import batch_writer, read_batches, run_to_end, table_stream
 
-_STATE_SCHEMA = "declared string, decl_us long, decl_seq long, steps string, done_us long"
 _OUT_SCHEMA = (
     "run_id string, step string, position int, state string, result string, elapsed double, "
     "requires_approval boolean, error string"
 )
-_STATE_OF = {"step_start": "running", "step_complete": "complete", "step_error": "error"}
-DONE_RETENTION_MS = 24 * 3600 * 1000
-OPEN_RETENTION_MS = 30 * 24 * 3600 * 1000
-
-# The state function runs in Python workers that may not have this package on
-# their path, so it is shipped by value and uses only the names defined here.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _clean(v):
-    if v is None:
-        return None
-    if isinstance(v, float) and pd.isna(v):
-        return None
-    if hasattr(v, "item"):
-        return v.item()
-    return v
-
-
-def _track_run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    (run_id,) = key
-    if state.hasTimedOut:
-        state.remove()
-        return
-    if state.exists:
-        declared_json, decl_us, decl_seq, steps_json, done_us = state.get
-        declared = json.loads(declared_json) if declared_json else None
-        steps = json.loads(steps_json) if steps_json else {}
-    else:
-        declared, decl_us, decl_seq, steps, done_us = None, None, None, {}, None
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            order = (int(row.ts_us), int(row.seq))
-            if row.event == "pipeline_start":
-                if decl_us is None or order < (decl_us, decl_seq):
-                    raw = row.steps
-                    declared = [] if raw is None else [_clean(s) for s in list(raw)]
-                    decl_us, decl_seq = order
-            elif row.event == "pipeline_complete":
-                done_us = order[0] if done_us is None else max(done_us, order[0])
-            elif row.event in _STATE_OF and row.step is not None:
-                last = steps.get(row.step)
-                if last is None or order > (last[0], last[1]):
-                    steps[row.step] = [
-                        order[0], order[1], row.event, _clean(row.result), _clean(row.elapsed),
-                        _clean(row.requires_approval), _clean(row.error),
-                    ]
-    state.update((json.dumps(declared) if declared is not None else None, decl_us, decl_seq,
-                  json.dumps(steps), done_us))
-    last_us = max([v[0] for v in steps.values()] + [decl_us or 0, done_us or 0])
-    expire = (done_us // 1000 + DONE_RETENTION_MS) if done_us is not None else (last_us // 1000 + OPEN_RETENTION_MS)
-    state.setTimeoutTimestamp(max(expire, state.getCurrentWatermarkMs() + 1))
-    if declared is None:
-        return
-    out = []
-    for pos, step in enumerate(declared, start=1):
-        last = steps.get(step)
-        event = last[2] if last else None
-        done = event == "step_complete"
-        out.append({
-            "run_id": run_id, "step": step, "position": pos,
-            "state": _STATE_OF.get(event, "pending"),
-            "result": last[3] if done else None,
-            "elapsed": last[4] if done else None,
-            "requires_approval": last[5] if done else None,
-            "error": last[6] if event == "step_error" else None,
-        })
-    if out:
-        yield pd.DataFrame(out, columns=["run_id", "step", "position", "state", "result", "elapsed",
-                                         "requires_approval", "error"])
+def workflow_state_stream(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
+    """Keep step states of every run up to date; returns the current states."""
+    events, updates = f"{folder}/events", f"{folder}/updates"
 
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch_writer(events)(batch, batch_id)
+        stored = read_batches(batch.sparkSession, events).where(F.col("batch_id") <= batch_id)
+        touched = stored.where(F.col("batch_id") == batch_id).select("run_id").distinct()
+        known = stored.drop("batch_id").join(touched, "run_id", "left_semi")
+        batch_writer(updates)(wf.workflow_step_state(known), batch_id)
 
-def workflow_state_stream(
-    spark: SparkSession, tables_dir: str, folder: str, watermark: str = "30 days"
-) -> DataFrame:
-    """Keep step states of every run up to date; returns the current states."""
-    stream = table_stream(spark, tables_dir, "workflow_events").withWatermark("ts", watermark).select(
-        "run_id", "ts", F.unix_micros("ts").alias("ts_us"), "seq", "event", "steps", "step", "result",
-        "elapsed", "requires_approval", "error",
-    )
-    states = stream.groupBy("run_id").applyInPandasWithState(
-        _track_run, _OUT_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
-    )
-    updates = f"{folder}/updates"
-    run_to_end(states.writeStream.foreachBatch(batch_writer(updates)).outputMode("update"), f"{folder}/_checkpoint")
+    run_to_end(table_stream(spark, tables_dir, "workflow_events").writeStream.foreachBatch(process), f"{folder}/_checkpoint")
     return current_step_states(spark, updates)
 
 
