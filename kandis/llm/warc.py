@@ -188,7 +188,9 @@ def read_records(index: DataFrame, payload: bool = True) -> DataFrame:
 
         yield from in_batches(schema, records(), 200)
 
-    found = index.repartition("bundle", "frame").sortWithinPartitions("bundle", "frame", "offset").mapInArrow(
+    # The index is tiny beside the archives, so the number of tasks follows the frames.
+    tasks = 1 + index.select("bundle", "frame").distinct().count() // 32
+    found = index.repartition(tasks, "bundle", "frame").sortWithinPartitions("bundle", "frame", "offset").mapInArrow(
         read, "page_id long, url string, record_type string, refers_to long, payload_digest string, payload_bytes long, payload string"
     )
     return found if payload else found.drop("payload")
