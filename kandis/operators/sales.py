@@ -197,8 +197,10 @@ def season_months(season: str) -> list[int]:
 
 
 def _season_totals(
-    sales: DataFrame, products: DataFrame, category: str, season: str
+    sales: DataFrame, products: DataFrame, category: str, season: str, years: tuple[int, int] | None = None
 ) -> DataFrame:
+    if years:  # literal dates, so that the scan skips other years
+        sales = sales.where(in_range("date", dt.date(years[0], 1, 1), dt.date(years[1], 12, 31)))
     months = season_months(season)
     cat = products.where(F.col("category") == F.lit(category)).select(
         F.col("id").alias("_pid"), F.col("name").alias("product_name")
@@ -240,7 +242,7 @@ def seasonal_projection(
     ``default_growth``.
     """
     last, base = target_year - 1, target_year - 2
-    q = _season_totals(sales, products, category, season).where(F.col("year").isin(last, base))
+    q = _season_totals(sales, products, category, season, (base, last))
     by_month = q.groupBy("product_name", "month").agg(
         F.sum(F.when(F.col("year") == last, F.col("total_quantity"))).alias("q_last"),
         F.sum(F.when(F.col("year") == base, F.col("total_quantity"))).alias("q_base"),

@@ -25,6 +25,12 @@ READING_KEY = [
 READING_COLUMNS = ["id"] + READING_KEY
 
 
+_STORED_SCHEMA = (
+    "id long, line_id long, timestamp timestamp_ntz, temperature_c double, humidity_pct double, "
+    "weight_deviation_pct double, viscosity double, defect_rate_pct double, status string, day date, batch_id long"
+)
+
+
 def _key_hash(df: DataFrame) -> DataFrame:
     """A null-safe identity of a reading's values (all columns but the id)."""
     return df.withColumn("_key", F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in READING_KEY]))
@@ -49,8 +55,9 @@ def readings_stream_ingest(spark: SparkSession, tables_dir: str, folder: str) ->
         b = _key_hash(batch).withColumn("day", F.to_date("timestamp"))
         first = b.groupBy("_key", *READING_KEY, "day").agg(F.min("id").alias("id"))
         replaced = None
-        stored = read_batches(spark, readings_path)
-        if stored is not None:
+        earlier = [x for x in (read_batches(spark, p, _STORED_SCHEMA) for p in (readings_path, quarantine_path)) if x is not None]
+        if earlier:
+            stored = earlier[0].unionByName(earlier[-1]) if len(earlier) > 1 else earlier[0]
             days = first.select("day").distinct()
             seen = stored.where(F.col("batch_id") < batch_id).join(days, "day", "left_semi")
             seen = _key_hash(seen.select(*READING_COLUMNS)).groupBy("_key", *READING_KEY).agg(
@@ -67,20 +74,29 @@ def readings_stream_ingest(spark: SparkSession, tables_dir: str, folder: str) ->
         )
         if replaced is not None:
             replaced.write.mode("overwrite").parquet(f"{superseded_path}/batch_id={batch_id}")
-        unknown.select(*READING_COLUMNS, F.lit("unknown_line").alias("reason")).write.mode("overwrite").parquet(
+        unknown.select(*READING_COLUMNS, "day", F.lit("unknown_line").alias("reason")).write.mode("overwrite").parquet(
             f"{quarantine_path}/batch_id={batch_id}"
         )
 
     stream = table_stream(spark, tables_dir, "quality_metrics")
     run_to_end(stream.writeStream.foreachBatch(process), f"{folder}/_checkpoint")
-    return current_readings(spark, tables_dir, folder)
+    return current_readings(spark, folder)
 
 
-def current_readings(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
+def current_readings(spark: SparkSession, folder: str) -> DataFrame:
     """The ingested readings without those superseded by a re-sent copy's lower id."""
-    stored = read_batches(spark, f"{folder}/readings")
+    return _without_superseded(spark, folder, "readings")
+
+
+def quarantined_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The readings of unknown lines, each once, whatever deliveries they came in."""
+    return _without_superseded(spark, folder, "quarantine")
+
+
+def _without_superseded(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    stored = read_batches(spark, f"{folder}/{name}", _STORED_SCHEMA)
     if stored is None:
-        return spark.createDataFrame([], Tables(spark, tables_dir).quality_metrics.schema)
+        return spark.createDataFrame([], _STORED_SCHEMA).select(*READING_COLUMNS)
     superseded = read_batches(spark, f"{folder}/superseded", "id long, batch_id long")
     rows = stored.select(*READING_COLUMNS)
     if superseded is not None:

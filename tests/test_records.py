@@ -14,7 +14,7 @@ from kandis.plans import actions
 from kandis.sources.schemas import SCHEMAS
 from kandis.sources.tables import SchemaMismatch, load_table
 from kandis.storage import record_folder
-from kandis.streaming import workflow
+from kandis.streaming import readings, workflow
 
 
 def test_changed_notification_is_a_new_record_and_a_rerun_is_not(spark):
@@ -86,3 +86,14 @@ def test_lookup_without_limit_totals_the_period(spark, sf0001):
         for n in (100, None)
     )
     assert capped.total_records_shown == 100 < whole.total_records_shown
+
+
+def test_readings_of_unknown_lines_first_and_sent_again(spark):
+    root, state = tempfile.mkdtemp(prefix="kandis-unknown-"), tempfile.mkdtemp(prefix="kandis-unknown-state-")
+    spark.createDataFrame([], SCHEMAS["production_lines"]).write.parquet(os.path.join(root, "production_lines.parquet"))
+    columns = [f"cast({v} as {f.dataType.simpleString()}) {f.name}" for f, v in zip(
+        SCHEMAS["quality_metrics"], ("id", 99, "'2026-01-01 08:00:00'", 30, 50, 0, "null", 0, "'ok'"), strict=True)]
+    for first in (7, 3, 9):  # the same reading under three ids, in three deliveries
+        spark.range(first, first + 1).selectExpr(*columns).write.mode("append").parquet(os.path.join(root, "quality_metrics.parquet"))
+        assert readings.readings_stream_ingest(spark, root, state).count() == 0
+    assert [r.id for r in readings.quarantined_readings(spark, state).collect()] == [3]
