@@ -115,18 +115,19 @@ def order_conflicts(
 
 def line_capacity(requests: DataFrame, lines: DataFrame, hours_per_day: int = 24) -> DataFrame:
     """Per request: effective hourly rate of running lines of its type and days needed."""
+    return _with_capacity(requests, lines, hours_per_day).select(
+        "request_id", "line_type", "running_lines", F.col("_rate").cast("double").alias("rate"), "days"
+    )
+
+
+def _with_capacity(requests: DataFrame, lines: DataFrame, hours_per_day: int) -> DataFrame:
     rate = running_lines(lines).groupBy("line_type").agg(
         F.count(F.lit(1)).alias("running_lines"),
         F.sum(exact("capacity_per_hour") * exact("efficiency_pct") / 100).alias("_rate"),
     )
-    j = requests.join(rate, "line_type", "left")
     days = F.ceil(F.try_divide(exact("quantity"), F.col("_rate") * hours_per_day)).cast("long")
-    return j.select(
-        "request_id",
-        "line_type",
-        F.coalesce("running_lines", F.lit(0)).alias("running_lines"),
-        F.col("_rate").cast("double").alias("rate"),
-        days.alias("days"),
+    return requests.join(rate, "line_type", "left").withColumn("days", days).withColumn(
+        "running_lines", F.coalesce("running_lines", F.lit(0))
     )
 
 
@@ -140,19 +141,15 @@ def order_material_plan(
     the running need turns negative; the order-by date is that day minus the
     material's lead time.
     """
-    known = products.select(F.col("id").alias("product_id"))
-    o = open_orders(orders).join(known, "product_id", "left_semi").select(
-        F.col("id").alias("request_id"), "product_id", "quantity", "start_date",
-        F.lit("").alias("product_name"), F.lit(None).cast("string").alias("line_type"),
-        F.lit(None).cast("date").alias("due_date"),
-    )
-    # Every order names an existing product, so each resolves by its id.
-    resolved = supply.resolve_products(
-        o.select("request_id", "product_name", "product_id", "quantity", "line_type", "due_date"),
-        products.select("id", "name", "category", "unit_weight_g"),
-    )
-    starts = o.select("request_id", "start_date")
-    expanded = supply.expand_bom(resolved, bom).join(starts, "request_id", "inner")
+    known = products.select(F.col("id").alias("product_id"), "category", "unit_weight_g")
+    # Needs are proportional to weight and units, so orders are summed before the BOM expands them.
+    started = (
+        open_orders(orders).join(known, "product_id")
+        .select("category", "start_date", "quantity", supply.product_weight("unit_weight_g").alias("_weight_exact"))
+        .groupBy("category", "start_date")
+        .agg(F.sum("quantity").alias("quantity"), F.sum("_weight_exact").alias("_weight_exact"))
+    )
+    expanded = supply.expand_bom(started, bom)
     stock = supply.resolve_stock_rows(bom, materials)
     need = expanded.join(F.broadcast(stock), "material", "inner")
     daily = need.groupBy("material_id", "start_date").agg(F.sum("_need").alias("_day_need"))
@@ -198,27 +195,14 @@ def production_feasibility(
     product starting by the due date) are reported only.
     """
     day = _as_date(as_of)
-    resolved, expanded, avail = supply.availability_detail(requests, products, materials, bom)
-    bom_lines = expanded.groupBy("request_id").agg(F.count(F.lit(1)).alias("_bom_lines"))
-    found = avail.groupBy("request_id").agg(
-        F.count(F.lit(1)).alias("_found"),
-        F.count_if(~F.col("sufficient")).alias("_short"),
-        F.max(F.when(~F.col("sufficient"), F.col("lead_time_days"))).alias("_lead"),
-    )
-    cap = line_capacity(requests, lines, hours_per_day).select("request_id", "running_lines", "days")
-    base = (
-        requests.select("request_id", "line_type", "due_date")
-        .join(resolved.select("request_id", "product_id"), "request_id", "left")
-        .join(bom_lines, "request_id", "left")
-        .join(found, "request_id", "left")
-        .join(cap, "request_id", "left")
-    )
+    judged = supply.with_material_figures(supply.match_products(requests, products), materials, bom)
     known = F.col("product_id").isNotNull()
-    short = F.when(known, F.coalesce("_short", F.lit(0))).cast("int")
-    missing = F.when(known, F.coalesce("_bom_lines", F.lit(0)) - F.coalesce("_found", F.lit(0))).cast("int")
-    finish = F.when(known, F.date_add(F.lit(day), (F.coalesce("_lead", F.lit(0)) + F.col("days")).cast("int")))
-    base = base.withColumn("short_materials", short).withColumn("materials_missing", missing).withColumn(
-        "finish_date", finish
+    lead = F.coalesce("short_lead_days", F.lit(0))
+    base = _with_capacity(judged, lines, hours_per_day).select(
+        "request_id", "line_type", "due_date", "product_id", "running_lines", "days",
+        F.when(known, F.col("short_materials")).alias("short_materials"),
+        F.when(known, F.col("materials_missing")).alias("materials_missing"),
+        F.when(known, F.date_add(F.lit(day), (lead + F.col("days")).cast("int"))).alias("finish_date"),
     )
 
     by_type = _overlap_events(

@@ -164,40 +164,54 @@ def production_orders_status(
     )
 
 
-def resolve_products(requests: DataFrame, products: DataFrame) -> DataFrame:
-    """Each request's product: its product_id when that exists, else the lowest-id
-    product whose name matches the request's phrase.  Unresolved requests drop out.
+def match_products(requests: DataFrame, products: DataFrame) -> DataFrame:
+    """Every request with its product: its product_id when that exists, else the lowest-id
+    product whose name matches the request's phrase, else nulls.
 
     Phrases are matched once per distinct phrase, not once per request.
     """
     cat = products.select(
-        F.col("id").alias("_pid"), F.col("name").alias("_pname"), F.col("category").alias("_pcat"),
-        F.col("unit_weight_g").alias("_pw"),
+        F.struct(F.col("id").alias("product_id"), "name", "category", "unit_weight_g").alias("_by_id")
     )
-    by_id = requests.join(cat.select("_pid"), requests["product_id"] == F.col("_pid"), "left_semi")
-    by_id = by_id.select("request_id", F.col("product_id").alias("_resolved"))
-    rest = requests.join(by_id.select("request_id"), "request_id", "left_anti")
-    phrases = rest.select(F.col("product_name").alias("_phrase")).distinct()
-    first_match = (
-        phrases.join(cat.select("_pid", "_pname"), phrase_match(F.col("_pname"), F.col("_phrase")), "inner")
+    asked = requests.select("request_id", "product_id", "product_name", "quantity", "line_type", "due_date")
+    by_id = asked.join(cat, asked["product_id"] == F.col("_by_id.product_id"), "left")
+    phrases = by_id.where(F.col("_by_id").isNull()).select(F.col("product_name").alias("_phrase")).distinct()
+    by_name = (
+        phrases.join(cat, phrase_match(F.col("_by_id.name"), F.col("_phrase")), "inner")
         .groupBy("_phrase")
-        .agg(F.min("_pid").alias("_resolved"))
+        .agg(F.min("_by_id").alias("_by_name"))
     )
-    by_name = rest.join(first_match, rest["product_name"] == first_match["_phrase"], "inner").select(
-        "request_id", "_resolved"
+    unmatched = F.when(F.col("_by_id").isNull(), F.col("product_name"))
+    found = by_id.join(by_name, unmatched == F.col("_phrase"), "left").withColumn(
+        "_found", F.coalesce("_by_id", "_by_name")
     )
-    resolved = by_id.unionByName(by_name)
-    r = requests.join(resolved, "request_id", "inner")
-    r = r.join(cat, r["_resolved"] == cat["_pid"], "inner")
-    return r.select(
+    return found.select(
         "request_id",
-        F.col("_resolved").alias("product_id"),
-        F.col("_pname").alias("product_name"),
-        F.col("_pcat").alias("category"),
+        "_found.product_id",
+        F.col("_found.name").alias("product_name"),
+        "_found.category",
         "quantity",
         "line_type",
         "due_date",
-        (exact("_pw") * exact("quantity") / 1000).cast(EXACT).alias("_weight_exact"),
+        product_weight("_found.unit_weight_g").alias("_weight_exact"),
+    )
+
+
+def product_weight(unit_weight_g: str) -> Column:
+    """Exact kilograms of ``quantity`` units."""
+    return (exact(unit_weight_g) * exact("quantity") / 1000).cast(EXACT)
+
+
+def resolve_products(requests: DataFrame, products: DataFrame) -> DataFrame:
+    """The requests that have a product (see :func:`match_products`)."""
+    return match_products(requests, products).where(F.col("product_id").isNotNull())
+
+
+def _need(factor_per_kg: Column, units_per_pack: Column) -> Column:
+    """Exact need of one BOM line for a row's weight and quantity."""
+    by_weight = (F.col("_weight_exact") * exact(factor_per_kg)).cast(EXACT)
+    return F.when(factor_per_kg.isNotNull(), by_weight).otherwise(
+        F.try_divide(exact("quantity"), exact(units_per_pack))
     )
 
 
@@ -206,11 +220,7 @@ def expand_bom(resolved: DataFrame, bom: DataFrame) -> DataFrame:
     r = resolved.withColumn("_group", bom_group(F.col("category")))
     b = F.broadcast(bom)
     j = r.join(b, r["_group"] == b["bom_group"], "inner")
-    need = F.when(
-        F.col("factor_per_kg").isNotNull(),
-        (F.col("_weight_exact") * exact("factor_per_kg")).cast(EXACT),
-    ).otherwise(F.try_divide(exact("quantity"), exact("units_per_pack")))
-    return j.withColumn("_need", need)
+    return j.withColumn("_need", _need(F.col("factor_per_kg"), F.col("units_per_pack")))
 
 
 def material_requirements(requests: DataFrame, products: DataFrame, bom: DataFrame) -> DataFrame:
@@ -259,8 +269,13 @@ def resolve_stock_rows(bom: DataFrame, materials: DataFrame) -> DataFrame:
     )
 
 
-def _availability(expanded: DataFrame, stock: DataFrame) -> DataFrame:
-    j = expanded.join(F.broadcast(stock), "material", "inner")
+def stocked_lines(
+    requests: DataFrame, products: DataFrame, materials: DataFrame, bom: DataFrame
+) -> DataFrame:
+    """Per resolved request and BOM line with a stock row: the exact need ``_need``, the
+    material's stock columns, whether it suffices and the shortfall."""
+    expanded = expand_bom(resolve_products(requests, products), bom)
+    j = expanded.join(F.broadcast(resolve_stock_rows(bom, materials)), "material", "inner")
     sufficient = exact("current_stock") >= F.col("_need")
     return j.withColumn("sufficient", sufficient).withColumn(
         "shortfall",
@@ -272,9 +287,7 @@ def material_availability(
     requests: DataFrame, products: DataFrame, materials: DataFrame, bom: DataFrame
 ) -> DataFrame:
     """Per request and BOM line with a stock row: stock, need, sufficiency and shortfall."""
-    expanded = expand_bom(resolve_products(requests, products), bom)
-    rows = _availability(expanded, resolve_stock_rows(bom, materials))
-    return rows.select(
+    return stocked_lines(requests, products, materials, bom).select(
         "request_id",
         "material",
         "material_id",
@@ -287,33 +300,50 @@ def material_availability(
     )
 
 
-def availability_detail(
-    requests: DataFrame, products: DataFrame, materials: DataFrame, bom: DataFrame
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Resolved requests, their BOM lines and availability rows (internal columns kept)."""
-    resolved = resolve_products(requests, products)
-    expanded = expand_bom(resolved, bom)
-    return resolved, expanded, _availability(expanded, resolve_stock_rows(bom, materials))
+def _count(lines: Column | str) -> Column:
+    return F.coalesce(F.array_size(lines), F.lit(0))
+
+
+def with_material_figures(matched: DataFrame, materials: DataFrame, bom: DataFrame) -> DataFrame:
+    """Adds ``short_materials``, ``materials_missing`` and ``short_lead_days`` to each request.
+
+    They count the BOM lines whose stock is too small and those without a stock row, and give
+    the longest lead time among the short ones.  A BOM group travels as one array with its
+    stock, so each request is judged within its own row.
+    """
+    kits = (
+        bom.join(resolve_stock_rows(bom, materials), "material", "left")
+        .groupBy("bom_group")
+        .agg(F.collect_list(F.struct(
+            "factor_per_kg", "units_per_pack", "material_id", "current_stock", "lead_time_days"
+        )).alias("_kit"))
+    )
+    kit = F.col("_kit")
+    short = F.filter(kit, lambda x: exact(x["current_stock"]) < _need(x["factor_per_kg"], x["units_per_pack"]))
+    return (
+        matched.withColumn("_group", bom_group(F.col("category")))
+        .join(F.broadcast(kits), F.col("_group") == F.col("bom_group"), "left")
+        .withColumn("_short", short)
+        .withColumn("short_materials", _count("_short"))
+        .withColumn("materials_missing", _count(F.filter(kit, lambda x: x["material_id"].isNull())))
+        .withColumn("short_lead_days", F.array_max(F.transform("_short", lambda x: x["lead_time_days"])))
+        .drop("_group", "bom_group", "_kit", "_short")
+    )
 
 
 def material_verdict(
     requests: DataFrame, products: DataFrame, materials: DataFrame, bom: DataFrame
 ) -> DataFrame:
     """Per resolved request: weight, whether every found material suffices, and advice."""
-    resolved, expanded, avail = availability_detail(requests, products, materials, bom)
-    lines = expanded.groupBy("request_id").agg(F.count(F.lit(1)).alias("_bom_lines"))
-    found = avail.groupBy("request_id").agg(
-        F.bool_and("sufficient").alias("_all"), F.count(F.lit(1)).alias("_found")
-    )
-    j = resolved.join(lines, "request_id", "left").join(found, "request_id", "left")
-    all_ok = F.coalesce(F.col("_all"), F.lit(True))
-    return j.select(
+    judged = with_material_figures(resolve_products(requests, products), materials, bom)
+    all_ok = F.col("short_materials") == 0
+    return judged.select(
         "request_id",
         "product_name",
         "quantity",
         half_up("_weight_exact", 1).alias("total_weight_kg"),
         all_ok.alias("all_materials_sufficient"),
-        (F.coalesce("_bom_lines", F.lit(0)) - F.coalesce("_found", F.lit(0))).cast("int").alias("materials_missing"),
+        "materials_missing",
         F.when(all_ok, ALL_SUFFICIENT).otherwise(REORDER_FIRST).alias("recommendation"),
     )
 

@@ -43,7 +43,7 @@ def run_purchase_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shortfall_orders_from(spark: SparkSession, t: Tables) -> DataFrame:
     bom = supply.bom_frame(spark)
-    _, _, avail = supply.availability_detail(t.production_requests, t.products, t.raw_materials, bom)
+    avail = supply.stocked_lines(t.production_requests, t.products, t.raw_materials, bom)
     return ops.shortfall_purchase_orders(avail, t.suppliers, bom)
 
 
