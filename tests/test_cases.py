@@ -111,6 +111,45 @@ def test_line_capacity_example(spark):
     assert got[2].rate is None and got[2].days is None and got[2].running_lines == 0
 
 
+def test_feasibility_gives_each_verdict_for_its_reason(spark):
+    today, due = dt.date(2026, 3, 26), dt.date(2026, 4, 30)
+    products = frame(spark, "products", [
+        (7, "Osterhase Gold", "Saisonware", "SKU-7", True, "easter", 150.0, 180, 1.0, 2.0),
+        (8, "Waffelbruch", "Unsorted", "SKU-8", False, None, 150.0, 180, 1.0, 2.0),
+    ])
+    # No carton is in stock, which only product 8 needs.
+    mats = frame(spark, "raw_materials", [
+        (1, "Kakaobohnen Ernte", "kg", 12500.0, 100.0, 10, 1, 1.0),
+        (2, "Kristallzucker fein", "kg", 50000.0, 100.0, 5, 1, 1.0),
+        (3, "Kakaobutter", "kg", 9000.0, 100.0, 5, 1, 1.0),
+        (4, "Vollmilchpulver", "kg", 9000.0, 100.0, 5, 1, 1.0),
+        (5, "Verpackungsfolie", "Rolle", 1000.0, 100.0, 5, 1, 1.0),
+    ])
+    lines = lines_frame(spark).union(frame(spark, "production_lines", [(6, "Waffel 1", "wafer", 1000, "running", 90.0)]))
+    orders = frame(spark, "production_orders", [(1, 7, 4, 100, today, today + dt.timedelta(days=2), "planned", "high")])
+    readings = frame(spark, "quality_metrics", [reading(1, 6, 0, 40.0, "critical", dt.datetime(2026, 3, 25))])
+    requests = frame(spark, "production_requests", [
+        (1, "osterhase", None, 1000, "chocolate", due),
+        (2, "osterhase", 7, 250000, "chocolate", due),  # too few cocoa beans, ten days away
+        (3, "osterhase", None, 1000, "packaging", due),  # an open order overlaps
+        (4, "osterhase", 999, 1000, "wafer", due),  # unknown id, found by name; critical reading
+        (5, "nothing", None, 1000, "chocolate", due),
+        (6, "waffelbruch", None, 1000, "chocolate", due),
+        (7, "osterhase", None, 1000, "gummy", due),  # the only line is in maintenance
+        (8, "osterhase", None, 250000, "chocolate", dt.date(2026, 4, 7)),  # ready one day late
+    ])
+    rows = planning.production_feasibility(
+        requests, products, mats, lines, orders, readings, supply.bom_frame(spark), today
+    ).collect()
+    got = {r.request_id: r for r in rows}
+    assert len(rows) == 8
+    assert [got[i].verdict for i in range(1, 9)] == ["GO"] + ["CONDITIONAL"] * 3 + ["NO-GO"] * 4
+    assert got[2].short_materials == 1 and got[2].finish_date == dt.date(2026, 4, 8)
+    assert got[3].conflicts == 1 and got[4].recent_criticals == 1 and got[4].product_id == 7
+    assert got[5].product_id is None and got[5].materials_missing is None and got[6].materials_missing == 1
+    assert got[7].days is None and got[8].finish_date == dt.date(2026, 4, 8)
+
+
 def test_order_conflicts_equal_brute_force(spark):
     import random
 

@@ -57,6 +57,16 @@ def test_sales_date_range_is_pushed_to_the_scan(spark, sf0001):
     assert "ReadSchema: struct<id:bigint,product_id:bigint,date:date,quantity:bigint,revenue:double>" in scan[0]
 
 
+def test_feasibility_reads_each_table_a_few_times(spark, sf0001):
+    from kandis.plans import planning
+    from kandis.sources.tables import Tables
+
+    plan = planning.feasibility_from(spark, Tables(spark, sf0001))._jdf.queryExecution().sparkPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert 0 < sum("production_requests" in line for line in scans) <= 6
+    assert len(scans) <= 31
+
+
 def test_newest_readings_use_a_group_limit(spark, sf0001):
     from kandis.plans import quality
 
