@@ -42,7 +42,7 @@ def totals_as_of(
     # however far apart the event dates are.
     inner = running.where(F.col("_next").isNotNull())
     grid = inner.select(
-        *keys,
+        *[F.col(k).alias("_g_" + k) for k in keys],
         "_day",
         "_next",
         F.explode(
@@ -59,14 +59,12 @@ def totals_as_of(
         F.col("_day").alias("_last_day"),
         *[F.col(prefix + v).alias("_f" + v) for v in values],
     )
-    g_cond = [queries[k].eqNullSafe(grid[k]) for k in keys] + [
-        F.trunc(queries[query_date], "month") == grid["_gmonth"],
-        queries[query_date] >= grid["_day"],
-        queries[query_date] < grid["_next"],
+    g_cond = [F.col(k).eqNullSafe(F.col("_g_" + k)) for k in keys] + [
+        F.trunc(F.col(query_date), "month") == F.col("_gmonth"),
+        F.col(query_date) >= F.col("_day"),
+        F.col(query_date) < F.col("_next"),
     ]
     j = queries.join(grid, g_cond, "left")
-    for k in keys:
-        j = j.drop(grid[k])
     f_cond = [F.col(k).eqNullSafe(F.col("_f" + k)) for k in keys]
     j = j.join(final, f_cond, "left")
     after_last = F.col(query_date) >= F.col("_last_day")
@@ -79,5 +77,5 @@ def totals_as_of(
             .otherwise(F.lit(0)),
         )
     drop = ["_day", "_next", "_gmonth", "_last_day"]
-    drop += ["_g" + v for v in values] + ["_f" + v for v in values] + ["_f" + k for k in keys]
+    drop += ["_g" + v for v in values] + ["_f" + v for v in values] + ["_f" + k for k in keys] + ["_g_" + k for k in keys]
     return out.drop(*drop)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kandis.functions.ids import hex_id
-from kandis.functions.numbers import thousands_text
+from kandis.functions.numbers import plain_number_text, thousands_text
 
 SYSTEM_AGENT = "System"
 DEFAULT_URGENCY = "standard"
@@ -26,11 +26,6 @@ def purchase_orders(requests: DataFrame) -> DataFrame:
     supplier, urgency); a missing urgency is 'standard'."""
     po = F.concat(F.lit("PO-"), hex_id(F.col("request_id")))
     urgency = F.coalesce(F.col("urgency"), F.lit(DEFAULT_URGENCY))
-    detail = F.concat(
-        F.lit("📋 Purchase Order "), po, F.lit(" created: "), thousands_text("quantity"), F.lit(" "),
-        F.col("unit"), F.lit(" "), F.col("material"), F.lit(" from "), F.col("supplier"),
-        F.lit(" ["), urgency, F.lit("]"),
-    )
     return requests.select(
         "request_id",
         po.alias("po_number"),
@@ -39,7 +34,14 @@ def purchase_orders(requests: DataFrame) -> DataFrame:
         "unit",
         "supplier",
         urgency.alias("urgency"),
-        detail.alias("detail"),
+    ).withColumn("detail", purchase_text())
+
+
+def purchase_text() -> Column:
+    """The activity text of a purchase order record; a missing supplier reads 'None'."""
+    return F.concat(
+        F.lit("📋 Purchase Order "), "po_number", F.lit(" created: "), thousands_text("quantity"), F.lit(" "),
+        "unit", F.lit(" "), "material", F.lit(" from "), F.coalesce("supplier", F.lit("None")), F.lit(" ["), "urgency", F.lit("]"),
     )
 
 
@@ -182,3 +184,36 @@ def action_events(records: DataFrame, ts: Column) -> DataFrame:
         F.create_map(*payload).alias("data"),
         F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz")), "HH:mm:ss").alias("time_str"),
     )
+
+
+#: The action that each kind of record stands for, and its payload: name and column.
+ACTION_PAYLOADS = {
+    "purchase_order": {x: x for x in ("po_number", "material", "quantity", "unit", "supplier", "urgency")},
+    "schedule_production": {
+        "order_id": "order_number", "product": "product_name", "quantity": "quantity", "line": "line_name",
+        "start": "start_date", "end": "end_date", "priority": "priority",
+    },
+    "send_notification": {x: x for x in ("recipient", "subject", "message", "priority")},
+}
+
+
+def feed_of_actions(records: DataFrame, source: str, action: str, ts: Column) -> DataFrame:
+    """Rows of the shared activity feed for action records with their ``detail``."""
+    payload = [F.lit("action"), F.lit(action)]
+    for name, column in ACTION_PAYLOADS[action].items():
+        number = records.schema[column].dataType.typeName() == "double"
+        payload += [F.lit(name), plain_number_text(column) if number else F.col(column).cast("string")]
+    material = F.col("material_id") if "material_id" in records.columns else F.lit(None)
+    return records.select(
+        F.lit(source).alias("source"), F.col("request_id").alias("record_id"), material.cast("long").alias("material_id"),
+        ts.alias("ts"), F.lit("action_executed").alias("event_type"), F.lit(SYSTEM_AGENT).alias("agent"), "detail",
+        F.lit(None).cast("double").alias("elapsed"), F.create_map(*payload).alias("data"),
+    )
+
+
+def feed_of_agents(log: DataFrame) -> DataFrame:
+    """Rows of the shared activity feed for the agents' activity log."""
+    return log.select(
+        F.lit("agents").alias("source"), F.col("seq").alias("record_id"), F.lit(None).cast("long").alias("material_id"),
+        "ts", "event_type", "agent", "detail", "elapsed", "data",
+    )

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kandis.functions.numbers import half_up
+from kandis.functions.numbers import exact, half_up
 from kandis.functions.times import epoch_to_timestamp, utc_clock
 
 STATUS_EVENTS = ["agent_start", "agent_end", "error"]
@@ -201,3 +201,43 @@ def assemble_messages(deltas: DataFrame) -> DataFrame:
         ).alias("message"),
         F.count(F.lit(1)).alias("deltas"),
     )
+
+
+TOOL_FAILURE = "❌"
+
+
+def agent_run_traces(events: DataFrame) -> DataFrame:
+    """Every agent run with its question, outcome, time, and the tool calls within it.
+
+    A run is an ``agent_start`` and the agent's events up to its next one, by time, then seq.
+    The latest start is sought within an agent's clock hour first, and hours hand theirs on,
+    so a busy agent's history never lies in one task.
+    """
+    failed = (F.col("event_type") == "error") & F.coalesce(F.col("detail").startswith(TOOL_FAILURE), F.lit(False))
+    start = F.when(F.col("event_type") == "agent_start", F.struct("timestamp", "seq"))
+    narrow = unique_events(events.select(
+        "seq", "agent", "timestamp", "event_type", "elapsed", failed.alias("failed"),
+        F.when(F.col("event_type") == "agent_start", F.col("detail")).alias("question"),
+    )).withColumns({"hour": F.floor(F.col("timestamp") / 3600), "start": start})
+    hours = narrow.groupBy("agent", "hour").agg(F.max("start").alias("last"))
+    before = Window.partitionBy("agent").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    handed = hours.select(F.col("agent").alias("_agent"), F.col("hour").alias("_hour"), F.max("last").over(before).alias("handed"))
+    own = F.max("start").over(Window.partitionBy("agent", "hour").orderBy("timestamp", "seq"))
+    in_runs = narrow.withColumn("own", own).join(
+        handed, F.col("agent").eqNullSafe(F.col("_agent")) & (F.col("hour") == F.col("_hour"))
+    ).withColumn("run", F.coalesce("own", "handed")).where("run is not null")
+    timed = F.col("failed") | (F.col("event_type") == "tool_result")
+    runs = in_runs.groupBy("run", "agent").agg(
+        F.max("question").alias("question"),
+        F.max_by(F.struct("event_type", "failed", "elapsed"), F.struct("timestamp", "seq")).alias("last"),
+        F.count_if(F.col("event_type") == "tool_call").alias("tool_calls"), F.count_if("failed").alias("tool_failures"),
+        F.sum(F.when(timed, exact("elapsed"))).cast("double").alias("tool_seconds"),
+    )
+    outcome = F.when(F.col("last.event_type") == "agent_end", "complete").when(
+        (F.col("last.event_type") == "error") & ~F.col("last.failed"), "error"
+    ).otherwise("running")
+    return runs.withColumn("outcome", outcome).select(
+        F.col("run.seq").alias("run_id"), "agent", epoch_to_timestamp("run.timestamp").alias("started_at"), "question", "outcome",
+        F.when(F.col("outcome") != "running", F.col("last.elapsed")).alias("elapsed"), "tool_calls", "tool_failures",
+        F.coalesce("tool_seconds", F.lit(0.0)).alias("tool_seconds"),
+    )

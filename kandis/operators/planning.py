@@ -115,12 +115,12 @@ def order_conflicts(
 
 def line_capacity(requests: DataFrame, lines: DataFrame, hours_per_day: int = 24) -> DataFrame:
     """Per request: effective hourly rate of running lines of its type and days needed."""
-    return _with_capacity(requests, lines, hours_per_day).select(
+    return with_capacity(requests, lines, hours_per_day).select(
         "request_id", "line_type", "running_lines", F.col("_rate").cast("double").alias("rate"), "days"
     )
 
 
-def _with_capacity(requests: DataFrame, lines: DataFrame, hours_per_day: int) -> DataFrame:
+def with_capacity(requests: DataFrame, lines: DataFrame, hours_per_day: int) -> DataFrame:
     rate = running_lines(lines).groupBy("line_type").agg(
         F.count(F.lit(1)).alias("running_lines"),
         F.sum(exact("capacity_per_hour") * exact("efficiency_pct") / 100).alias("_rate"),
@@ -198,7 +198,7 @@ def production_feasibility(
     judged = supply.with_material_figures(supply.match_products(requests, products), materials, bom)
     known = F.col("product_id").isNotNull()
     lead = F.coalesce("short_lead_days", F.lit(0))
-    base = _with_capacity(judged, lines, hours_per_day).select(
+    base = with_capacity(judged, lines, hours_per_day).select(
         "request_id", "line_type", "due_date", "product_id", "running_lines", "days",
         F.when(known, F.col("short_materials")).alias("short_materials"),
         F.when(known, F.col("materials_missing")).alias("materials_missing"),

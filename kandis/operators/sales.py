@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kandis.functions.numbers import exact, half_up, mean_half_up, sum_half_up
-from kandis.functions.text import phrase_match
+from kandis.functions.text import ascii_fold, phrase_match
 
 # Calendar months of each season in the seasonal history.
 SEASON_MONTHS = {"easter": [1, 2, 3, 4], "christmas": [9, 10, 11, 12]}
@@ -332,3 +332,26 @@ def channel_region_mix(
         half_up("_rev", 2).alias("total_revenue"),
         half_up(F.try_divide(F.col("_rev") * 100, total), 2).alias("revenue_share_pct"),
     )
+
+
+def sales_period_totals(
+    phrases: DataFrame, sales: DataFrame, products: DataFrame, start: str | dt.date, end: str | dt.date
+) -> DataFrame:
+    """Number, quantity and revenue of all sales in a period, for every distinct ``phrase``.
+
+    Sales are summed per product first, so phrases only meet the catalogue.  A phrase that
+    matches nothing has zeros.
+    """
+    sold = (
+        unique_sales(sales.where(in_range("date", start, end)).select("id", "product_id", "quantity", "revenue"))
+        .groupBy("product_id").agg(F.count("*").alias("n"), F.sum("quantity").alias("q"), F.sum(exact("revenue")).alias("r"))
+    )
+    names = products.select(F.col("id").alias("product_id"), "name").distinct()
+    asked = phrases.select("phrase").distinct()
+    folded = asked.select(ascii_fold("phrase").alias("_folded")).distinct()
+    matched = folded.join(names, phrase_match("name", F.col("_folded"))).select("_folded", "product_id").distinct()
+    totals = matched.join(sold, "product_id").groupBy("_folded").agg(F.sum("n").alias("n"), F.sum("q").alias("q"), F.sum("r").alias("r"))
+    return asked.join(totals, ascii_fold("phrase") == F.col("_folded"), "left").select(
+        "phrase", F.coalesce("n", F.lit(0)).cast("long").alias("total_records"),
+        F.coalesce("q", F.lit(0)).cast("long").alias("total_quantity"), F.coalesce(half_up("r", 2), F.lit(0.0)).alias("total_revenue"),
+    )

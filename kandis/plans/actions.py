@@ -9,16 +9,21 @@ one action log, with the columns of the activity log and the whole record as ``d
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kandis.functions.duckdb_sql import hex_id, quote
+from kandis.functions.times import utc
 from kandis.operators import actions as ops
 from kandis.operators import supply
 from kandis.operators.dashboard import line_health
+from kandis.operators.events import activity_log_rows, unique_events
 from kandis.plans import dashboard as dash
 from kandis.plans import planning
 from kandis.storage import append_new, materialize, record_folder
+from kandis.plans.streams import ACTIVITY_LOG_SQL
 from kandis.plans.supply import REORDER_ALERTS_SQL, REQUEST_NEEDS_CTE
 from kandis.sources.tables import Tables
 
@@ -78,6 +83,31 @@ def run_notification_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records
 
 
+def factory_activity_from(spark: SparkSession, t: Tables) -> DataFrame:
+    """The agents' log and the records of all four action jobs as rows of one feed."""
+    ts = utc(f"{planning.AS_OF} 00:00:00")
+    shortfalls = shortfall_orders_from(spark, t).withColumn("detail", ops.purchase_text())
+    feeds = [
+        ops.feed_of_agents(activity_log_rows(unique_events(t.activity_events))),
+        ops.feed_of_actions(purchase_orders_from(t), "purchase_orders", "purchase_order", ts),
+        ops.feed_of_actions(shortfalls, "shortfall_purchase_orders", "purchase_order", ts),
+        ops.feed_of_actions(scheduled_runs_from(spark, t), "scheduled_production", "schedule_production", ts),
+        ops.feed_of_actions(notifications_from(t), "notification_outbox", "send_notification", ts),
+    ]
+    return reduce(DataFrame.unionByName, feeds)
+
+
+def run_factory_activity_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append agent events and actions to one log; rows that it has already are left out."""
+    feed = factory_activity_from(spark, Tables(spark, tables_dir))
+    # An agent's event never changes, while an action that does is a new record.
+    content = F.when(F.col("source") != "agents", F.to_json(F.struct("detail", F.map_entries("data").alias("data"))))
+    key = F.sha2(F.concat_ws("/", "source", "record_id", "material_id", content), 256)
+    path = record_folder(spark, "factory_activity_log", tables_dir)
+    append_new(spark, feed.withColumn("record_key", key), path)
+    return spark.read.parquet(path).drop("record_key")
+
+
 NOTIFICATION_OUTBOX_SQL = f"""
 SELECT line_id AS request_id, 'quality-team' AS recipient, 'Line health: ' || line_name AS subject,
        line_name || ' is ' || health || ': ' || CAST(criticals AS VARCHAR) || ' critical and '
@@ -100,7 +130,7 @@ r AS (
 )
 SELECT request_id, 'PO-' || {hex_id('request_id')} AS po_number, material, quantity, unit, supplier, urgency,
        '📋 Purchase Order PO-' || {hex_id('request_id')} || ' created: ' || format('{{:,.0f}}', quantity) || ' ' || unit
-         || ' ' || material || ' from ' || supplier || ' [' || urgency || ']' AS detail
+         || ' ' || material || ' from ' || coalesce(supplier, 'None') || ' [' || urgency || ']' AS detail
 FROM r
 """
 
@@ -126,3 +156,30 @@ FROM v JOIN production_requests r USING (request_id) JOIN fl ON fl.type = r.line
 JOIN products p ON p.id = v.product_id
 WHERE v.verdict = 'GO'
 """
+
+
+def _feed_sql(source: str, action: str, records: str, detail: str, material: str = "NULL") -> str:
+    payload = ", ".join(f"'{name}': CAST({column} AS VARCHAR)" for name, column in ops.ACTION_PAYLOADS[action].items())
+    return f"""
+SELECT '{source}', request_id, CAST({material} AS BIGINT), TIMESTAMPTZ '{planning.AS_OF} 00:00:00+00', 'action_executed', 'System',
+       {detail}, CAST(NULL AS DOUBLE), MAP {{'action': '{action}', {payload}}}
+FROM ({records}) r"""
+
+
+_PURCHASE_TEXT = (
+    "'📋 Purchase Order ' || po_number || ' created: ' || format('{:,.0f}', quantity) || ' ' || unit || ' ' || material "
+    "|| ' from ' || coalesce(supplier, 'None') || ' [' || urgency || ']'"
+)
+_RUN_TEXT = (
+    "'🏭 Production Order ' || order_number || ': ' || format('{:,}', quantity) || ' × ' || product_name || ' on ' || line_name "
+    "|| ' (' || CAST(start_date AS VARCHAR) || ' → ' || CAST(end_date AS VARCHAR) || ') [' || priority || ']'"
+)
+
+FACTORY_ACTIVITY_LOG_SQL = "\nUNION ALL".join([
+    f"""SELECT 'agents' AS source, seq AS record_id, CAST(NULL AS BIGINT) AS material_id, ts, event_type, agent, detail, elapsed, data
+FROM ({ACTIVITY_LOG_SQL}) a""",
+    _feed_sql("purchase_orders", "purchase_order", PURCHASE_ORDERS_SQL, "detail"),
+    _feed_sql("shortfall_purchase_orders", "purchase_order", SHORTFALL_PURCHASE_ORDERS_SQL, _PURCHASE_TEXT, "material_id"),
+    _feed_sql("scheduled_production", "schedule_production", SCHEDULED_PRODUCTION_SQL, _RUN_TEXT),
+    _feed_sql("notification_outbox", "send_notification", NOTIFICATION_OUTBOX_SQL, "detail"),
+])

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from kandis.functions.duckdb_sql import dec
+from kandis.operators import delivery, demand
 from kandis.operators import planning as ops
 from kandis.operators.supply import bom_frame
 from kandis.storage import job_folder
@@ -76,6 +77,25 @@ def run_line_downtime_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.line_downtime_impact(t.production_orders, t.production_lines, AS_OF, HOURS_PER_DAY)
 
 
+FORECAST_MONTHS = {"forecast": dt.date(2026, 4, 1), "backtest": dt.date(2025, 4, 1)}
+
+
+def run_demand_vs_capacity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months in which forecast demand exceeds the running lines, and the same for last year."""
+    t = Tables(spark, tables_dir)
+    return demand.demand_vs_capacity(t.sales_history, t.products, t.production_lines, FORECAST_MONTHS, HOURS_PER_DAY)
+
+
+def run_delivery_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivery dates with all requests accepted; writes the plan, replacing the last one."""
+    t, out = Tables(spark, tables_dir), job_folder(spark, "delivery_plan", tables_dir) + "/plan"
+    delivery.delivery_plan(
+        t.production_requests, t.products, t.raw_materials, t.production_lines, t.production_orders, bom_frame(spark),
+        dt.date.fromisoformat(AS_OF), HOURS_PER_DAY,
+    ).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 def feasibility_from(spark: SparkSession, t: Tables) -> DataFrame:
     return ops.production_feasibility(
         t.production_requests, t.products, t.raw_materials, t.production_lines, t.production_orders,
@@ -268,3 +288,40 @@ SELECT l.id AS line_id, l.name AS line_name, l.type, l.status, coalesce(w.n, 0)
 FROM production_lines l LEFT JOIN w ON w.line_id = l.id LEFT JOIN rate ON rate.type = l.type
 WHERE l.status <> 'running'
 """
+
+_QUEUE = "ORDER BY due_date, request_id"
+
+DELIVERY_PLAN_SQL = f"""
+WITH {REQUEST_NEEDS_CTE}, {_RATE},
+p AS (
+  SELECT rq.*, rate.r8 * {HOURS_PER_DAY} AS daily FROM rq JOIN rate ON rate.type = rq.line_type
+  WHERE rate.r8 > 0 AND rq.quantity > 0
+    AND rq.request_id NOT IN (SELECT request_id FROM need WHERE material NOT IN (SELECT material FROM st))
+),
+booked AS (
+  SELECT l.type, sum(o.quantity) AS u FROM production_orders o JOIN production_lines l ON l.id = o.line_id
+  WHERE l.status = 'running' AND o.{_OPEN} GROUP BY 1
+),
+q AS (
+  SELECT p.request_id, p.due_date, (CAST(p.quantity AS HUGEINT) * 100000000 + daily - 1) // daily AS days,
+         (CAST(coalesce(b.u, 0) + sum(p.quantity) OVER (PARTITION BY line_type {_QUEUE}) AS HUGEINT) * 100000000 + daily - 1) // daily AS line_days
+  FROM p LEFT JOIN booked b ON b.type = p.line_type
+),
+m AS (
+  SELECT request_id, due_date, material_id, current_stock, lead_time_days, coalesce(sum(wneed), 0) AS w,
+         coalesce(sum(CASE WHEN factor_per_kg IS NULL THEN CAST(quantity AS DOUBLE) / units_per_pack END), 0) AS k
+  FROM need JOIN st USING (material) WHERE request_id IN (SELECT request_id FROM p) GROUP BY ALL
+),
+c AS (
+  SELECT *, CAST(sum(w) OVER (PARTITION BY material_id {_QUEUE}) AS DOUBLE) + sum(k) OVER (PARTITION BY material_id {_QUEUE}) AS needed FROM m
+),
+short AS (SELECT request_id, count(*) AS n, max(lead_time_days) AS lead FROM c WHERE needed > current_stock GROUP BY 1),
+d AS (
+  SELECT q.request_id, q.due_date, DATE '{AS_OF}' + CAST(line_days AS INTEGER) AS line_date,
+         CAST(coalesce(short.n, 0) AS INTEGER) AS short_materials, DATE '{AS_OF}' + CAST(short.lead + q.days AS INTEGER) AS material_date
+  FROM q LEFT JOIN short USING (request_id)
+)
+SELECT r.request_id, line_date, short_materials, material_date, greatest(line_date, material_date) AS delivery_date,
+       CASE WHEN line_date IS NOT NULL THEN greatest(CAST(greatest(line_date, material_date) - d.due_date AS INTEGER), 0) END AS late_days
+FROM production_requests r LEFT JOIN d USING (request_id)
+"""

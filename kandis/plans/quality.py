@@ -10,14 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kandis.functions.duckdb_sql import dec, match_expr, mean_hu, quote
+from kandis.operators import incidents
 from kandis.operators import quality as ops
 from kandis.operators import search
 from kandis.sources.tables import Tables
+from kandis.storage import job_folder
 
 HOURS = 24
 LOOKBACK, ANOMALY_LIMIT, TREND_THRESHOLD = 48, 10, 1.5
 STATUS_AS_OF, STATUS_DAYS = "2026-03-25", 3
 PAUSE_C, STOP_C = 2.0, 5.0
+INCIDENT_GAP = 60  # minutes
 SEARCH_PHRASES = [
     "Temperierung",
     "reinigung",
@@ -61,6 +64,23 @@ def run_temperature_escalation(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
+def run_quality_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents per line: flagged readings at most an hour apart, and the orders they touch."""
+    t = Tables(spark, tables_dir)
+    return incidents.quality_incidents(
+        t.quality_metrics, t.production_lines, t.production_orders, ops.targets_frame(spark), INCIDENT_GAP, PAUSE_C, STOP_C
+    )
+
+
+def run_batch_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Release decision of every batch; quarantined ones are also written to a table of their own."""
+    t, folder = Tables(spark, tables_dir), job_folder(spark, "batch_release", tables_dir)
+    incidents.batch_release(t.production_orders, t.quality_metrics, t.products).write.mode("overwrite").parquet(f"{folder}/decisions")
+    decisions = spark.read.parquet(f"{folder}/decisions")
+    decisions.where("decision = 'quarantine'").write.mode("overwrite").parquet(f"{folder}/quarantine")
+    return decisions
+
+
 def run_reading_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.reading_quantiles(Tables(spark, tables_dir).quality_metrics)
 
@@ -172,6 +192,43 @@ SELECT id, line_id, timestamp, deviation, action,
 FROM a
 """
 
+_MADE = "status IN ('in_progress', 'completed')"
+
+QUALITY_INCIDENTS_SQL = f"""
+WITH t(line_type, target_c) AS (VALUES {_TARGET_ROWS}),
+f AS (
+  SELECT *, coalesce(timestamp > lag(timestamp) OVER (PARTITION BY line_id ORDER BY timestamp) + INTERVAL {INCIDENT_GAP} MINUTE, true) AS begins
+  FROM quality_metrics WHERE status IN ('warning', 'critical')
+), n AS (
+  SELECT *, sum(CAST(begins AS INTEGER)) OVER (PARTITION BY line_id ORDER BY timestamp ROWS UNBOUNDED PRECEDING) AS incident FROM f
+), i AS (
+  SELECT n.line_id, min(timestamp) AS started_at, max(timestamp) AS ended_at, count(*) FILTER (WHERE n.status = 'warning') AS warnings,
+         count(*) FILTER (WHERE n.status = 'critical') AS criticals, max(t.target_c) AS target_c,
+         max(abs({dec('temperature_c')} - {dec('t.target_c')})) AS dev
+  FROM n LEFT JOIN production_lines l ON l.id = n.line_id LEFT JOIN t ON t.line_type = l.type GROUP BY n.line_id, incident
+)
+SELECT line_id, started_at, ended_at, warnings, criticals, CAST(dev AS DOUBLE) AS max_deviation,
+       CASE WHEN target_c IS NULL THEN NULL WHEN dev > {STOP_C} THEN 'STOP' WHEN dev > {PAUSE_C} THEN 'PAUSE' ELSE 'OK' END AS action,
+       (SELECT count(*) FROM production_orders o WHERE o.line_id = i.line_id AND o.{_MADE}
+        AND o.start_date <= CAST(i.ended_at AS DATE) AND o.end_date >= CAST(i.started_at AS DATE)) AS affected_orders
+FROM i
+"""
+
+BATCH_RELEASE_SQL = f"""
+WITH b AS (
+  SELECT o.id AS order_id, o.quantity, o.product_id, count(q.line_id) AS readings,
+         count(*) FILTER (WHERE q.status = 'warning') AS warnings, count(*) FILTER (WHERE q.status = 'critical') AS criticals,
+         CAST(sum({dec('q.defect_rate_pct')}) AS DOUBLE) / count(q.defect_rate_pct) AS mean_defect_pct
+  FROM (SELECT *, row_number() OVER () AS n FROM production_orders WHERE {_MADE}) o
+  LEFT JOIN quality_metrics q ON q.line_id = o.line_id AND CAST(q.timestamp AS DATE) BETWEEN o.start_date AND o.end_date
+  GROUP BY o.n, o.id, o.quantity, o.product_id
+)
+SELECT order_id, readings, warnings, criticals,
+       CASE WHEN criticals > 0 THEN 'quarantine' WHEN warnings > 0 THEN 'review' WHEN readings > 0 THEN 'accept' END AS decision,
+       mean_defect_pct, b.quantity * mean_defect_pct / 100 AS expected_scrap, b.quantity * mean_defect_pct / 100 * p.unit_cost AS scrap_cost
+FROM b LEFT JOIN products p ON p.id = b.product_id
+"""
+
 _PHRASE_ROWS = ", ".join(f"({i}, {quote(p)})" for i, p in enumerate(SEARCH_PHRASES, start=1))
 
 _DIRECT_HITS = f"""

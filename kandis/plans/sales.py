@@ -8,8 +8,9 @@ whole-milk chocolate ('vollmilch') in the spring months and the seasonal range
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kandis.functions.duckdb_sql import UNIQUE_SALES, match, mean_hu, ratio_hu, sum_hu
+from kandis.functions.duckdb_sql import UNIQUE_SALES, dec, match, match_expr, mean_hu, ratio_hu, sum_hu
 from kandis.operators import sales as ops
 from kandis.sources.tables import Tables
 
@@ -33,6 +34,13 @@ def run_sales_history_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.sales_history_totals(run_sales_history_lookup(spark, tables_dir))
 
 
+def run_sales_period_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All sales of the business year for every product phrase that requests use."""
+    t = Tables(spark, tables_dir)
+    phrases = t.production_requests.select(F.col("product_name").alias("phrase"))
+    return ops.sales_period_totals(phrases, t.sales_history, t.products, YEAR_START, YEAR_END)
+
+
 def run_monthly_sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return ops.monthly_sales_summary(t.sales_history, t.products, LOOKUP_PHRASE, 2025)
@@ -196,3 +204,15 @@ SELECT CASE gid WHEN 0 THEN 'channel_region' WHEN 1 THEN 'channel' WHEN 2 THEN '
        {ratio_hu('rev * 100', '(SELECT rev FROM c WHERE gid = 3)', 2)} AS revenue_share_pct
 FROM c
 """
+
+SALES_PERIOD_TOTALS_SQL = f"""
+WITH s AS (
+  SELECT product_id, count(*) AS n, sum(quantity) AS q, sum({dec('revenue')}) AS r FROM {UNIQUE_SALES} u
+  WHERE date BETWEEN DATE '{YEAR_START}' AND DATE '{YEAR_END}' GROUP BY 1
+), a AS (SELECT DISTINCT product_name AS phrase FROM production_requests),
+m AS (SELECT DISTINCT a.phrase, p.id FROM a JOIN products p ON {match_expr('p.name', 'a.phrase')}),
+t AS (SELECT m.phrase, sum(n) AS n, sum(q) AS q, sum(r) AS r FROM m JOIN s ON s.product_id = m.id GROUP BY 1)
+SELECT a.phrase, CAST(coalesce(n, 0) AS BIGINT) AS total_records, CAST(coalesce(q, 0) AS BIGINT) AS total_quantity,
+       CAST(round(coalesce(r, 0), 2) AS DOUBLE) AS total_revenue
+FROM a LEFT JOIN t ON t.phrase IS NOT DISTINCT FROM a.phrase
+"""
