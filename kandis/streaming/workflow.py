@@ -6,8 +6,8 @@ states of the runs it names are derived again from all their events.  Runs witho
 events are not touched, and repeated deliveries change nothing.
 
 Approvals depend on event times too: a completion that arrives after the decision still
-validates it.  Both streams are ingested into batch-partitioned tables and the approval
-state is derived from everything ingested so far.
+validates it.  Decisions and workflow events therefore arrive as one stream, and each
+micro-batch derives the approvals of the runs it names in the same way.
 """
 
 from __future__ import annotations
@@ -16,13 +16,26 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kandis.operators import workflow as wf
-from kandis.sources.schemas import DECISIONS, WORKFLOW_EVENTS
+from kandis.sources.schemas import DECISIONS
 from kandis.streaming.common import batch_writer, read_batches, run_to_end, table_stream
 
 _OUT_SCHEMA = (
     "run_id string, step string, position int, state string, result string, elapsed double, "
     "requires_approval boolean, error string"
 )
+_APPROVAL_SCHEMA = (
+    "run_id string, step string, approved boolean, rejection_reason string, valid_decisions long, decided_at timestamp"
+)
+#: What approvals need of a workflow event.
+_STEP_FIELDS = ["seq", "ts", "run_id", "event", "steps", "step"]
+
+
+def _history(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """Store a micro-batch at ``path``; returns all stored rows of the runs it names."""
+    batch_writer(path)(batch, batch_id)
+    stored = read_batches(batch.sparkSession, path).where(F.col("batch_id") <= batch_id)
+    touched = stored.where(F.col("batch_id") == batch_id).select("run_id").distinct()
+    return stored.drop("batch_id").join(touched, "run_id", "left_semi")
 
 
 def workflow_state_stream(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
@@ -30,19 +43,15 @@ def workflow_state_stream(spark: SparkSession, tables_dir: str, folder: str) ->
     events, updates = f"{folder}/events", f"{folder}/updates"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch_writer(events)(batch, batch_id)
-        stored = read_batches(batch.sparkSession, events).where(F.col("batch_id") <= batch_id)
-        touched = stored.where(F.col("batch_id") == batch_id).select("run_id").distinct()
-        known = stored.drop("batch_id").join(touched, "run_id", "left_semi")
-        batch_writer(updates)(wf.workflow_step_state(known), batch_id)
+        batch_writer(updates)(wf.workflow_step_state(_history(batch, batch_id, events)), batch_id)
 
     run_to_end(table_stream(spark, tables_dir, "workflow_events").writeStream.foreachBatch(process), f"{folder}/_checkpoint")
-    return current_step_states(spark, updates)
+    return current_states(spark, updates, _OUT_SCHEMA)
 
 
-def current_step_states(spark: SparkSession, updates: str) -> DataFrame:
+def current_states(spark: SparkSession, updates: str, schema: str) -> DataFrame:
     """Each run's rows from the latest batch that emitted the run."""
-    batches = read_batches(spark, updates, _OUT_SCHEMA + ", batch_id long")
+    batches = read_batches(spark, updates, schema + ", batch_id long")
     latest = F.max("batch_id").over(Window.partitionBy("run_id"))
     rows = batches.withColumn("_latest", latest).where(F.col("batch_id") == F.col("_latest"))
     return rows.drop("_latest", "batch_id")
@@ -50,17 +59,17 @@ def current_step_states(spark: SparkSession, updates: str) -> DataFrame:
 
 def approvals_stream(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
     """Apply approval decisions as they arrive; returns the approval state."""
-    dec_path, wf_path = f"{folder}/decisions", f"{folder}/workflow_events"
-    decisions = table_stream(spark, tables_dir, "decisions")
-    events = table_stream(spark, tables_dir, "workflow_events")
-    run_to_end(decisions.writeStream.foreachBatch(batch_writer(dec_path)), f"{folder}/_checkpoint_decisions")
-    run_to_end(events.writeStream.foreachBatch(batch_writer(wf_path)), f"{folder}/_checkpoint_workflow")
-    d = read_batches(spark, dec_path)
-    w = read_batches(spark, wf_path)
-    if d is None:
-        d = spark.createDataFrame([], DECISIONS)
-    if w is None:
-        w = spark.createDataFrame([], WORKFLOW_EVENTS)
-    d = d.select(*DECISIONS.fieldNames()).dropDuplicates(["seq"])
-    w = w.select(*WORKFLOW_EVENTS.fieldNames())
-    return wf.step_approval_state(d, w)
+    changes, updates = f"{folder}/changes", f"{folder}/approvals"
+    decisions = table_stream(spark, tables_dir, "decisions").select("run_id", F.struct(*DECISIONS.fieldNames()).alias("decision"))
+    events = table_stream(spark, tables_dir, "workflow_events").select("run_id", F.struct(*_STEP_FIELDS).alias("event"))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        known = _history(batch, batch_id, changes)
+        decided = known.where("decision is not null").select("decision.*").dropDuplicates(["seq"])
+        approvals = wf.step_approval_state(decided, known.where("event is not null").select("event.*"))
+        # A run without valid decisions has one row without a step, which replaces earlier ones.
+        batch_writer(updates)(known.select("run_id").distinct().join(approvals, "run_id", "left"), batch_id)
+
+    both = decisions.unionByName(events, allowMissingColumns=True)
+    run_to_end(both.writeStream.foreachBatch(process), f"{folder}/_checkpoint")
+    return current_states(spark, updates, _APPROVAL_SCHEMA).where("step is not null")
