@@ -1,20 +1,21 @@
 """Table jobs: typed load, load report, constraint report, bulk load and sales ingest.
 
-Outputs are written under the job's folder (see :mod:`kandis.storage`) and
-replace the previous run's output, so a rerun over the same input leaves them
-unchanged.
+Outputs are written under the job's folder (see :mod:`kandis.storage`).  They replace the
+previous run's, but for the sales ingest, which adds what new files bring.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from kandis.operators import checks
 from kandis.operators.sales import unique_sales
-from kandis.storage import job_folder
+from kandis.storage import job_folder, materialize
+from kandis.streaming.common import run_to_end, table_stream
 from kandis.sources.schemas import DOMAIN_TABLES, NULLABLE, SCHEMAS
-from kandis.sources.tables import Tables, load_table, table_path, write_table
+from kandis.sources.tables import Tables, check_schema, load_table, table_path, write_table
 
 ALL_TABLES = list(SCHEMAS)
 
@@ -62,26 +63,55 @@ def run_bulk_load_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bulk_load_tables(spark, tables_dir, job_folder(spark, "bulk_load_tables", tables_dir) + "/store")
 
 
+def _stored_sales(spark: SparkSession, target: str) -> DataFrame:
+    """Ingested sales with their ``reason``, ``disposition`` (accepted or quarantine) and ``month``."""
+    added = [StructField(name, StringType()) for name in ("reason", "disposition", "month")]
+    return spark.read.schema(StructType([*SCHEMAS["sales_history"].fields, *added])).parquet(target)
+
+
+def _add_sales(spark: SparkSession, sales: DataFrame, target: str) -> None:
+    """Append the sales that are not stored yet; reads and writes only their months.
+
+    A retry after a failure leaves out what the first attempt wrote.
+    """
+    new = materialize(spark, sales.withColumn("month", F.coalesce(F.date_format("date", "yyyy-MM"), F.lit("undated"))))
+    months = [r["month"] for r in new.select("month").distinct().collect()]
+    stored = _stored_sales(spark, target).where(F.col("month").isin(months)).select("disposition", "id")
+    new.join(stored, ["disposition", "id"], "left_anti").repartitionByRange("disposition", "month", "id").write.mode(
+        "append"
+    ).partitionBy("disposition", "month").parquet(target)
+
+
 def sales_ingest(spark: SparkSession, tables_dir: str, target_dir: str) -> DataFrame:
-    """Ingest the delivered sales: each id once, unknown products quarantined with a
-    reason, accepted rows partitioned by month.  Both outputs are written in one
-    pass as partitions ``disposition=accepted`` and ``disposition=quarantine``."""
-    path = table_path(tables_dir, "sales_history")
-    sales = load_table(spark, path, "sales_history", verify=True)
-    known = Tables(spark, tables_dir).products.select(F.col("id").alias("_pid"), F.lit(True).alias("_known"))
-    rows = unique_sales(sales)
-    flagged = rows.join(known, rows["product_id"] == known["_pid"], "left")
-    out = flagged.select(
-        *sales.columns,
-        F.when(F.col("_known"), F.lit(None).cast("string")).otherwise(F.lit("unknown_product")).alias("reason"),
-        F.when(F.col("_known"), "accepted").otherwise("quarantine").alias("disposition"),
-        F.date_format("date", "yyyy-MM").alias("month"),
-    )
-    out.repartitionByRange("disposition", "month", "id").write.mode("overwrite").partitionBy(
-        "disposition", "month"
-    ).parquet(target_dir)
-    accepted = spark.read.parquet(f"{target_dir.rstrip('/')}/disposition=accepted")
-    return accepted.select(*sales.columns)
+    """Ingest newly delivered sales files: each id once, unknown products quarantined with a
+    reason, accepted rows partitioned by month.
+
+    A checkpoint in ``target_dir`` remembers the files.  Sales held back for an unknown
+    product are accepted by the first run after the product is in the catalogue.
+    """
+    check_schema(spark, table_path(tables_dir, "sales_history"), SCHEMAS["sales_history"])
+    known = Tables(spark, tables_dir).products.select(F.col("id").alias("product_id"))
+    target, columns = target_dir.rstrip("/"), SCHEMAS["sales_history"].fieldNames()
+
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        found = F.col("_known").isNotNull()
+        flagged = unique_sales(batch).join(known.distinct().withColumn("_known", F.lit(True)), "product_id", "left")
+        _add_sales(spark, flagged.select(
+            *columns, F.when(~found, "unknown_product").alias("reason"), F.when(found, "accepted").otherwise("quarantine").alias("disposition"),
+        ), target)
+
+    run_to_end(table_stream(spark, tables_dir, "sales_history").writeStream.foreachBatch(ingest), f"{target}/_checkpoint")
+    released = quarantined_sales(spark, target).join(known, "product_id", "left_semi")
+    if not released.isEmpty():
+        _add_sales(spark, released.select(*columns, F.lit(None).cast("string").alias("reason"), F.lit("accepted").alias("disposition")), target)
+    return _stored_sales(spark, target).where("disposition = 'accepted'").select(*columns)
+
+
+def quarantined_sales(spark: SparkSession, target_dir: str) -> DataFrame:
+    """Sales held back with their ``reason``, but for those accepted since."""
+    stored = _stored_sales(spark, target_dir)
+    accepted = stored.where("disposition = 'accepted'").select("id", "month")
+    return stored.where("disposition = 'quarantine'").join(accepted, ["id", "month"], "left_anti").drop("disposition", "month")
 
 
 def run_sales_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kandis.operators import planning, sales
-from kandis.plans import actions
+from kandis.plans import actions, tables
 from kandis.sources.schemas import SCHEMAS
 from kandis.sources.tables import SchemaMismatch, load_table
 from kandis.storage import record_folder
@@ -97,3 +97,26 @@ def test_readings_of_unknown_lines_first_and_sent_again(spark):
         spark.range(first, first + 1).selectExpr(*columns).write.mode("append").parquet(os.path.join(root, "quality_metrics.parquet"))
         assert readings.readings_stream_ingest(spark, root, state).count() == 0
     assert [r.id for r in readings.quarantined_readings(spark, state).collect()] == [3]
+
+
+def test_sales_ingest_touches_only_what_a_new_file_brings(spark):
+    root, target = tempfile.mkdtemp(prefix="kandis-sales-"), tempfile.mkdtemp(prefix="kandis-sales-out-")
+    files = lambda: {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, names in os.walk(target) for f in names if f.endswith(".parquet")}
+
+    def deliver(name, **values):
+        columns = [f"cast({values.get(f.name, 'null')} as {f.dataType.simpleString()}) {f.name}" for f in SCHEMAS[name]]
+        spark.range(1).selectExpr(*columns).write.mode("append").parquet(os.path.join(root, f"{name}.parquet"))
+
+    ingest = lambda: sorted(r.id for r in tables.sales_ingest(spark, root, target).collect())
+    deliver("products", id=1)
+    deliver("sales_history", id=1, product_id=1, date="'2026-01-05'")
+    deliver("sales_history", id=2, product_id=7, date="'2026-01-06'")
+    assert ingest() == [1] and [(r.id, r.reason) for r in tables.quarantined_sales(spark, target).collect()] == [(2, "unknown_product")]
+    before = files()
+    deliver("sales_history", id=1, product_id=1, date="'2026-01-05'")
+    deliver("sales_history", id=3, product_id=1, date="'2026-02-05'")
+    assert ingest() == [1, 3]
+    after = files()
+    assert before.items() <= after.items() and all("month=2026-02" in f for f in after.keys() - before.keys())
+    deliver("products", id=7)
+    assert ingest() == [1, 2, 3] and tables.quarantined_sales(spark, target).isEmpty()
