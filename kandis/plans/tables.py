@@ -13,7 +13,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from kandis.operators import checks
 from kandis.operators.sales import unique_sales
 from kandis.storage import job_folder, materialize
-from kandis.streaming.common import run_to_end, table_stream
+from kandis.streaming import common as streams
 from kandis.sources.schemas import DOMAIN_TABLES, NULLABLE, SCHEMAS
 from kandis.sources.tables import Tables, check_schema, load_table, table_path, write_table
 
@@ -100,7 +100,7 @@ def sales_ingest(spark: SparkSession, tables_dir: str, target_dir: str) -> DataF
             *columns, F.when(~found, "unknown_product").alias("reason"), F.when(found, "accepted").otherwise("quarantine").alias("disposition"),
         ), target)
 
-    run_to_end(table_stream(spark, tables_dir, "sales_history").writeStream.foreachBatch(ingest), f"{target}/_checkpoint")
+    streams.run_to_end(streams.table_stream(spark, tables_dir, "sales_history").writeStream.foreachBatch(ingest), f"{target}/_checkpoint")
     released = quarantined_sales(spark, target).join(known, "product_id", "left_semi")
     if not released.isEmpty():
         _add_sales(spark, released.select(*columns, F.lit(None).cast("string").alias("reason"), F.lit("accepted").alias("disposition")), target)
