@@ -2,8 +2,8 @@
 
 A text becomes a vector of hashed letter trigrams, weighted by TF-IDF and scaled to length
 one.  A few centroids per language, found by clustering, allow for registers that differ
-(headlines, tables, prose).  The nearest centroid by cosine decides; a text further from it
-than any training text by a wide margin is rejected.
+(headlines, tables, prose).  The nearest centroid by cosine decides; a text much further from
+it than nearly all training texts of its length is rejected.
 """
 
 from __future__ import annotations
@@ -41,8 +41,8 @@ class Model(NamedTuple):
     centroids: np.ndarray
     weights: np.ndarray
     """Inverse document frequencies."""
-    least: float
-    """The cosine below which a text is rejected."""
+    least: np.ndarray
+    """The cosines below which texts of at least 1, 2, 4, 8... trigrams are rejected."""
 
 
 def _scaled(x: np.ndarray) -> np.ndarray:
@@ -61,6 +61,25 @@ def _clusters(x: np.ndarray, k: int) -> np.ndarray:
     return centres
 
 
+def _least_cosines(counted: np.ndarray, weights: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """Half the cosine that 99 % of training texts reach, for texts of at least 1, 2, 4, 8... trigrams.
+
+    Short texts are less like a centroid.  So for each length, all texts as long or longer are
+    thinned to it at random.  The lengths end where less than a tenth of the texts is as long.
+    """
+    random, sizes, least, n = np.random.default_rng(0), counted.sum(axis=1), [], 1
+    row, gram = np.nonzero(counted)
+    times = counted[row, gram].astype(np.int64)
+    while (long := sizes >= n).mean() >= 0.1:
+        thinned = np.zeros_like(counted)
+        thinned[row, gram] = random.binomial(times, np.minimum(1, n / sizes[row]))
+        thinned = thinned[long & thinned.any(axis=1)]
+        cosines = np.max(_scaled(np.sqrt(thinned) * weights) @ centroids.T, axis=1)
+        least.append(0.5 * float(np.quantile(cosines, 0.01)) if len(cosines) else 0.0)
+        n *= 2
+    return np.array(least)
+
+
 def fit_languages(labelled: DataFrame, sample: int = 2000, clusters: int = 4, text: str = "text", lang: str = "lang") -> Model:
     """Learn from about ``sample`` labelled texts, as many from each language.
 
@@ -77,7 +96,7 @@ def fit_languages(labelled: DataFrame, sample: int = 2000, clusters: int = 4, te
         chosen, "grams binary", "text", lambda texts: [[np.minimum(trigrams(t), 65535).astype(np.uint16).tobytes() for t in texts]]
     ).select("lang", "grams").collect()
     if not vectors:
-        return Model(np.empty(0, object), np.empty((0, _SIZE)), np.ones(_SIZE), 0.0)
+        return Model(np.empty(0, object), np.empty((0, _SIZE)), np.ones(_SIZE), np.zeros(1))
     names = np.array([r["lang"] for r in vectors], object)
     counted = np.array([np.frombuffer(r["grams"], np.uint16) for r in vectors], np.float32)
     names, counted = names[counted.any(axis=1)], counted[counted.any(axis=1)]
@@ -89,7 +108,7 @@ def fit_languages(labelled: DataFrame, sample: int = 2000, clusters: int = 4, te
         languages += [name] * len(centres)
         centroids.append(centres)
     centroids = np.concatenate(centroids)
-    return Model(np.array(languages, object), centroids, weights, 0.25 * float(np.max(x @ centroids.T, axis=1).min()))
+    return Model(np.array(languages, object), centroids, weights, _least_cosines(counted, weights, centroids))
 
 
 def identify_languages(documents: DataFrame, model: Model, text: str = "text") -> DataFrame:
@@ -107,6 +126,8 @@ def identify_languages(documents: DataFrame, model: Model, text: str = "text") -
             return [[UNKNOWN] * len(texts), [0.0] * len(texts), [True] * len(texts)]
         cosines = _scaled(np.sqrt(counted) * model.weights) @ model.centroids.T
         score = np.where(known, np.clip(cosines.max(axis=1), 0, 1), 0).astype(float)
-        return [np.where(known, model.languages[cosines.argmax(axis=1)], UNKNOWN), score, ~known | (score < model.least)]
+        length = np.log2(np.maximum(counted.sum(axis=1), 1)).astype(int)
+        least = model.least[np.minimum(length, len(model.least) - 1)]
+        return [np.where(known, model.languages[cosines.argmax(axis=1)], UNKNOWN), score, ~known | (score < least)]
 
     return append_columns(documents, "lang_pred string, score double, rejected boolean", text, nearest)

@@ -196,6 +196,36 @@ def test_maximal_segments_match_brute_force():
         assert sum(s for *_, s in found) == pytest.approx(sum(s for s, *_ in split(0, 14)))
 
 
+LEARNED = {
+    "en": "the of and that with have this from they would there their what about which when make like time just know people into year",
+    "de": "der die und das nicht mit sich auf eine werden haben sind wird durch nach auch über zwischen immer wieder können müssen schon",
+}
+
+
+def sentences(lang: str, n: int, seed: int) -> list[tuple[str, str]]:
+    """Texts of 1 to 200 words."""
+    random = np.random.default_rng(seed)
+    return [(" ".join(random.choice(LEARNED[lang].split(), int(200 ** random.random()))).capitalize() + ".", lang) for _ in range(n)]
+
+
+def test_texts_in_no_learned_language_are_rejected(spark):
+    frame = lambda rows: spark.createDataFrame(rows, "text string, lang string")
+    # One-word texts, which are like no centroid, must not let everything else pass.
+    odd = [(f"{a}.", lang) for lang in LEARNED for a in "qxyj"]
+    model = languages.fit_languages(frame([*sentences("en", 300, 1), *sentences("de", 300, 2), *odd]))
+    clean = languages.identify_languages(frame([*sentences("en", 200, 3), *sentences("de", 200, 4)]), model)
+    assert clean.where("lang = lang_pred and not rejected").count() >= 396
+    random = np.random.default_rng(5)
+    junk = [" ".join("".join(random.choice(list("abcdefghijklmnopqrstuvwxyz"), 6)) for _ in range(n)) for n in (10, 40, 300)]
+    foreign = [
+        "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan.",
+        "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw.",
+        "Все люди рождаются свободными и равными в своем достоинстве и правах.",
+    ]
+    others = [t * k for t in foreign for k in (1, 20)]
+    assert languages.identify_languages(frame([(t, None) for t in [*junk, *others]]), model).where("not rejected").count() == 0
+
+
 def test_learned_models_on_held_out_documents(spark, sf001, documents):
     read = lambda name: spark.read.parquet(os.path.join(sf001, f"{name}.parquet"))
     texts, labels = read("documents"), read("labels")
