@@ -81,20 +81,20 @@ def _least_cosines(counted: np.ndarray, weights: np.ndarray, centroids: np.ndarr
 
 
 def fit_languages(labelled: DataFrame, sample: int = 2000, clusters: int = 4, text: str = "text", lang: str = "lang") -> Model:
-    """Learn from about ``sample`` labelled texts, as many from each language.
+    """Learn from about ``sample`` different labelled texts, as many from each language.
 
-    The sample is chosen by a hash of the text, so it is the same on every run.  Rows without
-    a language, or whose text has no letter, teach nothing.
+    The sample is chosen by a hash of the text, so it is the same on every run, and copies of
+    a text count once.  Rows without a language, or whose text has no letter, teach nothing.
     """
     known = labelled.where(F.col(lang).isNotNull()).select(F.col(text).alias("text"), F.col(lang).alias("lang"))
-    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    counts = {r["lang"]: max(1, r["n"]) for r in known.groupBy("lang").agg(F.approx_count_distinct("text").alias("n")).collect()}
     share = F.lit(0.0)
     for name, n in counts.items():
         share = F.when(F.col("lang") == name, min(1.0, sample / len(counts) / n)).otherwise(share)
-    chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003)
-    vectors = append_columns(
+    chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003).distinct()
+    vectors = sorted(append_columns(
         chosen, "grams binary", "text", lambda texts: [[np.minimum(trigrams(t), 65535).astype(np.uint16).tobytes() for t in texts]]
-    ).select("lang", "grams").collect()
+    ).select("lang", "grams").collect())
     if not vectors:
         return Model(np.empty(0, object), np.empty((0, _SIZE)), np.ones(_SIZE), np.zeros(1))
     names = np.array([r["lang"] for r in vectors], object)

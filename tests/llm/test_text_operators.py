@@ -226,6 +226,13 @@ def test_texts_in_no_learned_language_are_rejected(spark):
     assert languages.identify_languages(frame([(t, None) for t in [*junk, *others]]), model).where("not rejected").count() == 0
 
 
+def test_copies_of_a_text_teach_languages_once(spark):
+    frame = lambda rows: spark.createDataFrame(rows, "text string, lang string")
+    texts = sorted({*sentences("en", 50, 1), *sentences("de", 50, 2)})
+    once, often = (languages.fit_languages(frame(rows), sample=10_000) for rows in (texts, texts + texts[:1] * 2000))
+    assert np.array_equal(once.weights, often.weights) and np.array_equal(once.centroids, often.centroids)
+
+
 def test_learned_models_on_held_out_documents(spark, sf001, documents):
     read = lambda name: spark.read.parquet(os.path.join(sf001, f"{name}.parquet"))
     texts, labels = read("documents"), read("labels")
