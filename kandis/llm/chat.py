@@ -7,8 +7,9 @@ place of the text, shows where the text lies inside the span.  If the longer out
 start with the shorter one, the template rewrites history, and the turn is flagged.
 
 Conversations are streamed turn by turn through sorted partitions, so memory is bounded by a
-few turns, however long a conversation is.  Renderings use the first turn and the last few
-before the current one; for shorter conversations that is all of them.
+few turns, however long a conversation is, for templates declared to render each turn alone.
+Other templates may number turns, check their order or look back at any of them, so they are
+always given the whole conversation up to the current turn.
 """
 
 from __future__ import annotations
@@ -32,6 +33,12 @@ _MARKER = "\ue000"
 _PIECE = re.compile(r"<\|im_start\|>(.*?)\n(.*?)<\|im_end\|>\n", re.S)
 
 
+def each_turn_alone(template: Template) -> Template:
+    """Declare that a turn's rendering depends on no other turn, nor on its position."""
+    template.each_turn_alone = True
+    return template
+
+
 def escape(text: str) -> str:
     """Text without control strings; :func:`unescape` restores it."""
     return text.replace("\\", "\\\\").replace("<|", "<\\|")
@@ -41,6 +48,7 @@ def unescape(text: str) -> str:
     return re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], text, flags=re.S)
 
 
+@each_turn_alone
 def chatml(turns: list[Turn]) -> str:
     """``<|im_start|>role``, the text on the next lines, ``<|im_end|>``; both are escaped."""
     return "".join(
@@ -73,12 +81,18 @@ def format_conversations(
     hides the text, so that nothing wrong is learned.  Turns are ordered by ``turn``, nulls
     first, then by role and text.  Null roles and texts are empty; repeated rows are turns of
     their own.  Rows come out sorted, a conversation's all in one partition.
+
+    Each turn is rendered after all turns before it, which takes time that grows with the
+    square of a conversation's length.  Only templates marked :func:`each_turn_alone` are given
+    just the first turn and the last few, ``context`` in all.
     """
     schema = pa.schema([
         ("conv_id", pa.int64()), ("position", pa.int64()), ("role", pa.string()), ("formatted", pa.string()),
         ("loss_start", pa.int64()), ("loss_end", pa.int64()), ("rewrites_history", pa.bool_()),
     ])
 
+    alone = getattr(template, "each_turn_alone", False)
+
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pieces() -> Iterator[dict]:
             for conv_id, turns in groupby(rows(batches), itemgetter("conv_id")):
@@ -94,7 +108,7 @@ def format_conversations(
                         "rewrites_history": span["rewrites_history"],
                     }
                     earlier.append(turn)
-                    if len(earlier) > context:
+                    if alone and len(earlier) > context:
                         del earlier[1]
 
         yield from in_batches(schema, pieces())

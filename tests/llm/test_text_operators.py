@@ -145,6 +145,29 @@ def test_chat_round_trip_and_rewriting_template(spark):
     assert chat.turn_span(last_only, [("user", "hello")], ("assistant", "hi"))["rewrites_history"]
 
 
+def test_templates_that_look_back_see_every_turn(spark):
+    turns = [(1, i, ("user", "assistant")[i % 2], f"text {i}") for i in range(12)]  # made up for the test
+    conversations = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+
+    def numbered(turns):
+        return "".join(f"{i}. {role}: {text}\n" for i, (role, text) in enumerate(turns))
+
+    def alternating(turns):
+        if any(role != ("user", "assistant")[i % 2] for i, (role, _) in enumerate(turns)):
+            raise ValueError("roles must alternate")
+        return "".join(f"[{text}]" for _, text in turns)
+
+    def trimmed(turns):
+        return "".join(f"[{text}]" for _, text in turns[-10:])
+
+    pieces = lambda template: chat.format_conversations(conversations, template).orderBy("position").collect()
+    for template in (numbered, alternating, chat.chatml):
+        found = pieces(template)
+        assert "".join(r.formatted for r in found) == template([t[2:] for t in turns])
+        assert [r.formatted[r.loss_start:r.loss_end] for r in found[1::2]] == [t[3] for t in turns[1::2]]
+    assert [r.position for r in pieces(trimmed) if r.rewrites_history] == [10, 11]
+
+
 def test_packing_round_trip(documents):
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
