@@ -135,10 +135,10 @@ def fit_toxicity(
     stems = F.array(*[F.when(F.length("word") >= n, F.substring("word", 1, n)) for n in _STEMS])
     parts = materialize(documents.sparkSession, counts.select(
         F.explode(F.when(often, F.array("word")).otherwise(F.array_compact(stems))).alias("word"), often.alias("whole"), "toxic", "clean"
-    ).groupBy("word", "whole").agg(*totals).where("toxic > 0"))
+    ).groupBy("word", "whole").agg(*totals).where("toxic > 0 or whole"))
     toxic, clean, n = F.col("toxic"), F.col("clean"), F.col("toxic") + F.col("clean")
     ratio = toxic * F.log(toxic / n / base) + F.coalesce(clean * F.log(F.nullif(clean, F.lit(0)) / n / (1 - base)), F.lit(0))
-    marked = parts.withColumn("evidence", (toxic > base * n) & (ratio > math.log(parts.count() + 1) + margin))
+    marked = parts.withColumn("evidence", (toxic > base * n) & (ratio > math.log(parts.where("toxic > 0").count() + 1) + margin))
     scored = marked.where("evidence").withColumn("score", _log_odds(toxic, clean, base, prior)).collect()
     whole = {r["word"]: r["score"] for r in scored if r["whole"]}
     stem_scores = {r["word"]: r["score"] for r in scored if not r["whole"]}

@@ -256,6 +256,15 @@ def test_copies_of_a_text_teach_languages_once(spark):
     assert np.array_equal(once.weights, often.weights) and np.array_equal(once.centroids, often.centroids)
 
 
+def test_frequent_words_of_clean_texts_do_not_share_a_toxic_stem(spark):
+    ending = lambda i: "abcdefgh"[i // 8] + "abcdefgh"[i % 8]
+    # Made-up words: rare forms of one stem in toxic texts, and a frequent one in clean texts only.
+    texts = [(i, f"{prose(i, 20)} zorgul{ending(i)}", 1) for i in range(60)] + [(i, f"{prose(i, 20)} zorguline", 0) for i in range(60, 120)]
+    documents = spark.createDataFrame(texts, "doc_id long, text string, label int")
+    model = toxicity.fit_toxicity(documents.drop("label"), documents.drop("text"))
+    assert model.score("zorgulxy") > 0 and model.score("zorguline") == 0
+
+
 def test_learned_models_on_held_out_documents(spark, sf001, documents):
     read = lambda name: spark.read.parquet(os.path.join(sf001, f"{name}.parquet"))
     texts, labels = read("documents"), read("labels")
