@@ -14,8 +14,11 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from kandis import __version__
 
@@ -49,11 +52,15 @@ def job_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
     return f"{checkpoint_root(spark)}/kandis/{__version__}/{job}/{_input_tag(tables_dir)}"
 
 
+def _hadoop(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it knows it."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), at
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    fs, at = _hadoop(spark, path)
+    return bool(fs.exists(at))
 
 
 def record_folder(spark: SparkSession, name: str, tables_dir: str) -> str:
@@ -71,13 +78,39 @@ def append_new(spark: SparkSession, df, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def materialize(spark: SparkSession, df):
+#: The folder of the innermost :func:`intermediate_tables`.
+_FOLDER: ContextVar[str | None] = ContextVar("folder", default=None)
+
+
+@contextmanager
+def intermediate_tables(spark: SparkSession) -> Iterator[None]:
+    """Tables that are materialized inside this block are deleted at its end.
+
+    What is built from them must be written before, by an action or with ``outlive``.
+    """
+    folder = f"{checkpoint_root(spark)}/kandis/_materialized/{uuid.uuid4().hex}"
+    outer = _FOLDER.set(folder)
+    try:
+        yield
+    finally:
+        _FOLDER.reset(outer)
+        fs, at = _hadoop(spark, folder)
+        fs.delete(at, True)
+
+
+def materialize(spark: SparkSession, df: DataFrame, outlive: bool = False) -> DataFrame:
     """Write ``df`` once as a Parquet table in the shared checkpoint folder and
     return a frame reading it, so a result used by several outputs is computed once.
 
     A written table is used rather than ``checkpoint()``, which computes an
-    unpersisted plan twice (once to count it, once to save it).
+    unpersisted plan twice (once to count it, once to save it).  The table is deleted with
+    the others of its :func:`intermediate_tables` block; outside of one, or if it is to
+    ``outlive`` the block, when the application ends.
     """
-    path = f"{checkpoint_root(spark)}/kandis/_materialized/{uuid.uuid4().hex}"
+    folder = None if outlive else _FOLDER.get()
+    path = f"{folder or checkpoint_root(spark) + '/kandis/_materialized'}/{uuid.uuid4().hex}"
     df.write.parquet(path)
+    if not folder:
+        fs, at = _hadoop(spark, path)
+        fs.deleteOnExit(at)
     return spark.read.parquet(path)
