@@ -64,24 +64,26 @@ def maximal_segments(scores: Iterator[tuple[int, float]], drift: float) -> list[
     """All maximal-scoring segments of a sequence whose other places cost ``drift`` each.
 
     ``scores`` gives position and score of the places above zero, in order.  Returns (first,
-    last + 1, score), in linear time: each candidate is joined with earlier ones once.
+    last + 1, score), in linear time: every candidate remembers the last one before it that
+    starts at a lower total, so a search steps over all others between them at once.
     """
-    found: list[tuple[int, int, float, float]] = []  # first, end, total before, total after
+    found: list[tuple[int, int, float, float, int]] = []  # first, end, total before, total after, last lower one
     total, at = 0.0, 0
     for place, score in scores:
         total -= drift * (place - at)
         first, end, left, right = place, place + 1, total, total + score
-        total, at = right, place + 1
-        while True:
-            j = len(found) - 1
-            while j >= 0 and found[j][2] >= left:
-                j -= 1
-            if j < 0 or found[j][3] >= right:
+        total, at, lower = right, place + 1, len(found) - 1
+        while lower >= 0:
+            if found[lower][2] >= left:
+                lower = found[lower][4]
+            elif found[lower][3] < right:
+                first, _, left, _, next_lower = found[lower]
+                del found[lower:]
+                lower = next_lower
+            else:
                 break
-            first, left = found[j][0], found[j][2]
-            del found[j:]
-        found.append((first, end, left, right))
-    return [(first, end, right - left) for first, end, left, right in found]
+        found.append((first, end, left, right, lower))
+    return [(first, end, right - left) for first, end, left, right, _ in found]
 
 
 def toxic_passages(text: str | None, model: Model) -> tuple[list[Passage], int]:
