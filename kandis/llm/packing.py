@@ -11,8 +11,8 @@ long document, makes no task larger.
 
 from __future__ import annotations
 
-import base64
 import os
+import re
 from collections import defaultdict, deque
 from collections.abc import Iterator
 from functools import lru_cache
@@ -23,6 +23,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from kandis.llm.arrow import as_batch
 from kandis.storage import materialize
@@ -30,16 +31,42 @@ from kandis.storage import materialize
 #: How the byte-level vocabulary splits text before it merges bytes.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space of this length goes to the slower encoder.
+_LONG_BLANK = 50_000
+_BLANKS = re.compile(rf"(?<!\s)\s{{{_LONG_BLANK}}}")
+
 #: Rows of a table that every task may hold.
 _SMALL = 100_000
 
 
+class Vocabulary:
+    """A byte-level vocabulary file of the tokenizers library, with a faster way to its ids.
+
+    Tokens of such a file are numbered in the order of their merges, which is all that the
+    faster encoder needs.  It can't take very long runs of white space, so the library itself
+    encodes texts that have one.
+    """
+
+    def __init__(self, path: str):
+        self._library = Tokenizer.from_file(path)
+        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        others = [b for b in range(256) if b not in printable]
+        byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+        special = {token.content: i for i, token in self._library.get_added_tokens_decoder().items()}
+        ranks = {bytes(map(byte.__getitem__, t)): i for t, i in self._library.get_vocab(with_added_tokens=False).items() if t not in special}
+        self._fast = tiktoken.Encoding(os.path.basename(path), pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self.largest = self._fast.max_token_value
+
+    def encode(self, text: str) -> list[int]:
+        """The ids of a text; special tokens in it get theirs."""
+        if len(text) >= _LONG_BLANK and _BLANKS.search(text):
+            return self._library.encode(text, add_special_tokens=False).ids
+        return self._fast.encode(text, allowed_special="all")
+
+
 @lru_cache(maxsize=2)
-def load_vocabulary(path: str) -> tiktoken.Encoding:
-    """The byte-pair encoding of a rank file; special tokens in a text count as plain text."""
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
+def load_vocabulary(path: str) -> Vocabulary:
+    return Vocabulary(path)
 
 
 def tokenize(documents: DataFrame, vocabulary: str, end: int = 0, text: str = "text", source: str = "source") -> DataFrame:
@@ -57,11 +84,11 @@ def tokenize(documents: DataFrame, vocabulary: str, end: int = 0, text: str = "t
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding, part, read = load_vocabulary(vocabulary), TaskContext.get().partitionId(), defaultdict(int)
-        width = 2 if max(encoding.max_token_value, end) < 1 << 16 else 4
+        width = 2 if max(encoding.largest, end) < 1 << 16 else 4
         for whole in batches:
             for batch in (whole.slice(i, 500) for i in range(0, whole.num_rows, 500)):
                 ids = [
-                    np.array([*encoding.encode_ordinary(t or ""), end], f"<u{width}") for t in batch["text"].to_pylist()
+                    np.array([*encoding.encode(t or ""), end], f"<u{width}") for t in batch["text"].to_pylist()
                 ]
                 queues, before = batch["queue"].to_pylist(), []
                 for queue, x in zip(queues, ids, strict=True):
