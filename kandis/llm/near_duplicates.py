@@ -39,11 +39,11 @@ _RANGE_SIZE = 2_000_000
 _POSTINGS = pa.schema([
     ("place", pa.int32()), ("batch", pa.string()), ("first", pa.int64()), ("shingles", pa.binary()), ("counts", pa.binary()),
     ("owners", pa.binary()),
-    ("documents", pa.list_(pa.struct([("doc_id", pa.int64()), ("n", pa.int32()), ("key", pa.binary()), ("owner", pa.int32())]))),
+    ("documents", pa.list_(pa.struct([("doc_id", pa.int64()), ("mark", pa.int64()), ("n", pa.int32()), ("key", pa.binary()), ("owner", pa.int32())]))),
 ])
 _POSTINGS_DDL = (
     "place int, batch string, first long, shingles binary, counts binary, owners binary, "
-    "documents array<struct<doc_id: long, n: int, key: binary, owner: int>>"
+    "documents array<struct<doc_id: long, mark: long, n: int, key: binary, owner: int>>"
 )
 
 
@@ -80,12 +80,13 @@ def _postings(ranges: int):
         part = TaskContext.get().partitionId()
         for i, batch in enumerate(slices(batches, 3000)):
             name, known, distinct, documents = f"{part}.{i}", {}, [], []
-            for doc_id, own in zip(batch["doc_id"].to_pylist(), shingle_sets(batch["text"].to_pylist()), strict=True):
+            ids, marks = batch["doc_id"].to_pylist(), batch["mark"].to_pylist()
+            for doc_id, mark, own in zip(ids, marks, shingle_sets(batch["text"].to_pylist()), strict=True):
                 key = hashlib.blake2b(own.tobytes(), digest_size=16).digest() if len(own) else None
                 if key is not None and key not in known:
                     known[key] = len(distinct)
                     distinct.append(own)
-                documents.append({"doc_id": doc_id, "n": len(own), "key": key, "owner": known.get(key, -1)})
+                documents.append({"doc_id": doc_id, "mark": mark, "n": len(own), "key": key, "owner": known.get(key, -1)})
             shingles = np.concatenate([np.empty(0, np.uint64), *distinct])
             owners = np.repeat(np.arange(len(distinct), dtype=np.uint16), [len(x) for x in distinct])
             order = np.argsort(shingles, kind="stable")
@@ -139,7 +140,7 @@ def _assemble(least: int):
     """Per document of a batch: its size, the key of its set and its shared shingles, rarest
     first, with the mean number of sets that hold one (``common``)."""
     schema = pa.schema([
-        ("doc_id", pa.int64()), ("n", pa.int32()), ("key", pa.binary()), ("common", pa.float64()), ("shared", pa.list_(pa.int64())),
+        ("doc_id", pa.int64()), ("mark", pa.int64()), ("n", pa.int32()), ("key", pa.binary()), ("common", pa.float64()), ("shared", pa.list_(pa.int64())),
     ])
 
     def run(table: pa.Table) -> pa.Table:
@@ -239,42 +240,48 @@ def _link_sets(sets: DataFrame, percent: int) -> DataFrame:
     return connected_components(links.union(_compared(pairs.distinct(), sets, percent).where("linked").select("a", "b")))
 
 
-def group_near_duplicates(documents: DataFrame, percent: int = 75, text: str = "text") -> DataFrame:
-    """Per document ``doc_id``, ``n_shingles`` and ``component_id``.
-
-    Two documents are linked if their shared shingles are at least ``percent`` of the union
-    of both; ``component_id`` is the smallest ``doc_id`` that links lead to, the document's
-    own included.  A null text, or one without words, has no shingle and is linked with
-    nothing.  Repeated rows come back as often as they occur.
-    """
+def _in_groups(documents: DataFrame, percent: int, text: str) -> DataFrame:
+    """Per row of ``documents`` its ``doc_id``, ``mark`` (a hash of its text) and number of
+    shingles ``n``, with those of the ``first`` row of its group, if it is in one."""
     spark = documents.sparkSession
-    texts = documents.select("doc_id", F.col(text).alias("text"))
+    texts = documents.select("doc_id", F.col(text).alias("text"), F.xxhash64(text).alias("mark"))
     chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     ranges = max(1, round(chars / 6 / _RANGE_SIZE))
     found = materialize(spark, (
         texts.mapInArrow(_postings(ranges), _POSTINGS_DDL)
         .groupBy("place").applyInArrow(_find_shared, _POSTINGS_DDL)
-        .groupBy("batch").applyInArrow(_assemble(percent), "doc_id long, n int, key binary, common double, shared array<long>")
+        .groupBy("batch").applyInArrow(_assemble(percent), "doc_id long, mark long, n int, key binary, common double, shared array<long>")
     ))
     sets = materialize(spark, found.where("shared is not null").groupBy("key").agg(F.first("n").alias("n"), F.max("common").alias("common"), F.first("shared").alias("shared")))
     components = _link_sets(sets, percent)
-    labelled = found.select("doc_id", "n", "key").join(components.withColumnRenamed("node", "key"), "key", "left").withColumn(
+    labelled = found.select("doc_id", "mark", "n", "key").join(components.withColumnRenamed("node", "key"), "key", "left").withColumn(
         "component", F.coalesce("component", "key")
     )
-    smallest = labelled.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return labelled.join(smallest, "component", "left").select(
-        "doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
+    first = labelled.where("component is not null and doc_id is not null").groupBy("component").agg(F.min(F.struct("doc_id", "mark")).alias("first"))
+    return labelled.join(first, "component", "left").select("doc_id", "mark", "n", "first")
+
+
+def group_near_duplicates(documents: DataFrame, percent: int = 75, text: str = "text") -> DataFrame:
+    """Per document ``doc_id``, ``n_shingles`` and ``component_id``.
+
+    Two documents are linked if their shared shingles are at least ``percent`` of the union
+    of both; ``component_id`` is the smallest ``doc_id`` that links lead to, the document's
+    own included.  A null text, or one without words, has no shingle and is linked with
+    nothing.  Repeated rows come back as often as they occur.
+    """
+    return _in_groups(documents, percent, text).select(
+        "doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("first.doc_id", "doc_id").alias("component_id")
     )
 
 
 def drop_near_duplicates(documents: DataFrame, percent: int = 75, text: str = "text") -> DataFrame:
-    """One document of each group: the one with the smallest ``doc_id``, with its own columns.
+    """One document of each group: one with the smallest ``doc_id``, with its own columns.
 
-    Documents without words are in no group and stay, as do those without a ``doc_id``.  Of
-    rows that repeat both ``doc_id`` and text, one stays.
+    Documents without words are in no group and stay, as do those without a ``doc_id``.  If an
+    id occurs with several texts, each is judged by itself; of rows that repeat both, one stays.
     """
-    groups = group_near_duplicates(documents, percent, text)
-    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = documents.join(dropped, "doc_id", "left_anti").withColumn("_text", F.xxhash64(text))
-    own = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    return kept.withColumn("_row", own).dropDuplicates(["doc_id", "_text", "_row"]).select(*documents.columns)
+    dropped = _in_groups(documents, percent, text).where("struct(doc_id, mark) <> first and doc_id is not null").select("doc_id", "mark").distinct()
+    marked = documents.select(
+        F.struct("*").alias("row"), "doc_id", F.xxhash64(text).alias("mark"), F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()).alias("own")
+    )
+    return marked.join(dropped, ["doc_id", "mark"], "left_anti").dropDuplicates(["doc_id", "mark", "own"]).select("row.*")
