@@ -19,13 +19,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kandis.llm.arrow import as_batch, slices
 from kandis.llm.hashing import mix
-from kandis.storage import materialize
+from kandis.storage import intermediate_tables, materialize
 
 #: Words of one shard, of one task that sums pairs, and occurrences of a word for which a
 #: second task sums its pairs.
@@ -34,6 +35,15 @@ _BREAK = b"\xff"  # in no UTF-8 text
 _BYTES = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + _BREAK * 10)
 
 
+def _pack(numbers: np.ndarray) -> bytes:
+    """Compressed numbers, their low bytes first: the high ones are mostly zero."""
+    return zstandard.ZstdCompressor(level=1).compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8).reshape(4, -1).T.copy().view(np.int32).ravel()
+
+
 def phrase_intervals(words: np.ndarray, longest: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each length up to ``longest``, a place of every different phrase, and its count.
 
@@ -78,7 +88,7 @@ def _shards(documents: DataFrame) -> DataFrame:
             numbers, words = np.concatenate(held.pop(lang)), known.pop(lang)
             del sizes[lang]
             return as_batch(
-                schema, shard=[shard], lang=[lang], numbers=[numbers.tobytes()], words=[["", *list(words)[1:]]],
+                schema, shard=[shard], lang=[lang], numbers=[_pack(numbers)], words=[["", *list(words)[1:]]],
                 counts=[np.bincount(numbers, minlength=len(words))],
             )
 
@@ -109,12 +119,13 @@ def _keep_frequent(key: tuple, shard: pa.Table, frequent: pa.Table) -> pa.Table:
     if not shard.num_rows or not frequent.num_rows:
         return schema.empty_table()
     places = frequent["at"].to_numpy()
-    new = np.zeros(len(shard["words"][0]), np.int32)
+    numbers = _unpack(shard["numbers"][0].as_py())
+    new = np.zeros(numbers.max() + 1, np.int32)
     new[places] = np.arange(1, len(places) + 1)
-    numbers = new[np.frombuffer(shard["numbers"][0].as_py(), np.int32)]
+    numbers = new[numbers]
     numbers = numbers[(numbers > 0) | (np.roll(numbers, 1) > 0)]
     return pa.Table.from_batches([as_batch(
-        schema, shard=shard["shard"], lang=shard["lang"], numbers=[numbers.tobytes()], words=[frequent["word"].to_pylist()],
+        schema, shard=shard["shard"], lang=shard["lang"], numbers=[_pack(numbers)], words=[frequent["word"].to_pylist()],
         ids=[frequent["id"].to_numpy()], totals=[frequent["total"].to_numpy()],
     )])
 
@@ -128,7 +139,7 @@ def _count_pairs(places: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in slices(batches, 1):
-            numbers = np.frombuffer(row["numbers"][0].as_py(), np.int32)
+            numbers = _unpack(row["numbers"][0].as_py())
             ids = np.concatenate([[0], row["ids"].flatten().to_numpy()])
             parts = np.concatenate([[1], 1 + row["totals"].flatten().to_numpy() // _HOT])
             at, counts = phrase_intervals(numbers, 2)[1]
@@ -175,7 +186,7 @@ def _count_phrases(longest: int):
     def run(key: tuple, shard: pa.Table, pairs: pa.Table) -> pa.Table:
         if not shard.num_rows or not pairs.num_rows:
             return schema.empty_table()
-        numbers = np.frombuffer(shard["numbers"][0].as_py(), np.int32)
+        numbers = _unpack(shard["numbers"][0].as_py())
         ids = np.concatenate([[0], shard["ids"].combine_chunks().flatten().to_numpy()]).astype(np.int64)
         known = (np.repeat(pairs["word"].to_numpy(), pc.list_value_length(pairs["next"]).to_numpy()).astype(np.int64) << 32) + pc.list_flatten(pairs["next"]).to_numpy()
         here = ids[numbers]
@@ -192,6 +203,26 @@ def _count_phrases(longest: int):
     return run
 
 
+def _frequent_words(documents: DataFrame, least: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Shards with frequent words only, these words with their counts, and each language's words."""
+    spark = documents.sparkSession
+    shards = materialize(spark, _shards(documents))
+    words = shards.select(F.col("shard").alias("of"), "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "x")).where("at > 0").select(
+        "of", "lang", "at", F.col("x.words").alias("word"), "x.counts"
+    )
+    totals = words.groupBy("lang", "word").agg(F.sum("counts").alias("total")).where(F.col("total") >= least)
+    numbered = materialize(spark, totals.withColumn("_at", F.monotonically_increasing_id()))
+    parts = (numbered.agg(F.max(F.shiftright("_at", 33))).first()[0] or 0) + 1
+    number = F.expr(f"cast((_at & {(1 << 33) - 1}) * {parts} + shiftright(_at, 33) as int)")
+    vocabulary = materialize(spark, numbered.withColumn("id", number).drop("_at"), outlive=True)
+    sizes = shards.groupBy("lang").agg(F.sum(F.expr("aggregate(slice(counts, 2, size(counts)), 0L, (x, y) -> x + y)")).alias("n"))
+    own = words.join(vocabulary, ["lang", "word"]).select("of", "at", "word", "id", "total")
+    frequent = shards.select("shard", "lang", "numbers").groupBy("shard").cogroup(own.groupBy("of")).applyInArrow(
+        _keep_frequent, "shard long, lang string, numbers binary, words array<string>, ids array<int>, totals array<long>"
+    )
+    return materialize(spark, frequent, outlive=True), vocabulary, materialize(spark, sizes, outlive=True)
+
+
 def count_phrases(documents: DataFrame, least: int = 30, longest: int = 4) -> tuple[DataFrame, DataFrame]:
     """All phrases of up to ``longest`` words that occur ``least`` times in a language.
 
@@ -201,21 +232,9 @@ def count_phrases(documents: DataFrame, least: int = 30, longest: int = 4) -> tu
     null text empty.
     """
     spark = documents.sparkSession
-    shards = materialize(spark, _shards(documents))
-    words = shards.select("shard", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "x")).where("at > 0").select(
-        "shard", "lang", "at", "x.words", "x.counts"
-    ).withColumnRenamed("words", "word")
-    totals = words.groupBy("lang", "word").agg(F.sum("counts").alias("total")).where(F.col("total") >= least)
-    numbered = materialize(spark, totals.withColumn("_at", F.monotonically_increasing_id()))
-    parts = (numbered.agg(F.max(F.shiftright("_at", 33))).first()[0] or 0) + 1
-    vocabulary = numbered.withColumn("id", F.expr(f"cast((_at & {(1 << 33) - 1}) * {parts} + shiftright(_at, 33) as int)")).drop("_at")
-    sizes = shards.groupBy("lang").agg(F.sum(F.expr("aggregate(slice(counts, 2, size(counts)), 0L, (x, y) -> x + y)")).alias("n"))
-
-    own = words.join(vocabulary, ["lang", "word"]).select(F.col("shard").alias("of"), "at", "word", "id", "total")
-    frequent = materialize(spark, shards.select("shard", "lang", "numbers", "words").groupBy("shard").cogroup(own.groupBy("of")).applyInArrow(
-        _keep_frequent, "shard long, lang string, numbers binary, words array<string>, ids array<int>, totals array<long>"
-    ))
-    places = max(1, (numbered.agg(F.sum("total")).first()[0] or 0) // _SUMMED)
+    with intermediate_tables(spark):
+        frequent, vocabulary, sizes = _frequent_words(documents, least)
+    places = max(1, (vocabulary.agg(F.sum("total")).first()[0] or 0) // _SUMMED)
     pairs = frequent.select("shard", "numbers", "ids", "totals").mapInArrow(_count_pairs(places), _PAIRS).groupBy("place").applyInArrow(
         _frequent_pairs(least), "shard long, word int, next array<int>"
     )
