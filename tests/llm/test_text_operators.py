@@ -98,6 +98,14 @@ def test_near_duplicates(documents):
     assert Counter(r.doc_id for r in kept.collect()) == Counter({d for d, _, c in expected if d == c})
 
 
+def test_unique_text_under_a_repeated_id_stays(spark):
+    long, other = prose(1, 200), prose(2, 200)
+    rows = [(3, long, 1), (5, long, 2), (5, other, 3), (7, long + " end", 4), (7, long + " fin", 5), (8, prose(4, 90), 6), (8, prose(4, 90) + " end", 7)]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, _text long")).collect()
+    assert sorted(r._text for r in kept if r.doc_id < 8) == [1, 3]
+    assert [r.doc_id for r in kept].count(8) == 1
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     found = {r.node: r.component for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
@@ -171,9 +179,8 @@ def test_templates_that_look_back_see_every_turn(spark):
 def test_packing_round_trip(documents):
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     sources = documents.withColumn("source", F.when(F.col("doc_id") < 10, "a").when(F.col("doc_id") < 14, "b"))
-    pieces = packing.pack_documents(sources, os.path.join(folder, "byte_bpe_50k.tiktoken"), length=64, window=4, block=8).collect()
+    pieces = packing.pack_documents(sources, os.path.join(folder, "byte_bpe_50k.json"), length=64, window=4, block=8).collect()
     by_document, by_sequence = defaultdict(list), defaultdict(list)
     for p in pieces:
         by_document[p.doc_id].append(p)
@@ -190,6 +197,27 @@ def test_packing_round_trip(documents):
     assert len(by_sequence) * 64 - total < 64 * (total // (8 * 64) + 1)
 
 
+def test_special_tokens_and_long_blanks():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library, vocabulary = Tokenizer.from_file(path), packing.load_vocabulary(path)
+    for text in ("x <|endoftext|> y<|endoftext|>", "a" + " " * 1_200_000 + "b", "\n" * 1_200_000, " \t" * 30_000 + "é", "<|endof text|>", ""):
+        assert vocabulary.encode(text) == library.encode(text, add_special_tokens=False).ids
+
+
+def test_windows_hold_the_sources_in_proportion(spark):
+    sizes = {"a": 600, "b": 300, "c": 100}  # texts of each source
+    rows = [(i, prose(i, 60), source) for source, n in sizes.items() for i in range(n)]
+    documents = spark.createDataFrame([(k, t, s) for k, (_, t, s) in enumerate(rows)], "doc_id long, text string, source string").repartition(4)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.pack_documents(documents, path, length=256, window=16, block=64).join(documents, "doc_id").collect()
+    total, windows = Counter(), defaultdict(Counter)
+    for p in pieces:
+        total[p.source] += p.length
+        windows[p.sequence_id >> 32, (p.sequence_id & 0xFFFFFFFF) // 16][p.source] += p.length
+    for w in windows.values():  # a document of some 250 tokens may be early or late
+        assert all(abs(w[s] - total[s] / sum(total.values()) * sum(w.values())) <= 600 for s in sizes)
+
+
 def test_archives_round_trip(spark):
     same = "é" * 80
     rows = [(5, "http://a", same), (3, "http://b\r\nX: y", same), (9, None, same), (1, "u", None), (2, "u", "short"), (4, "u", "short"),
@@ -208,7 +236,7 @@ def test_archives_round_trip(spark):
 def test_maximal_segments_match_brute_force():
     dice = np.random.default_rng(0)
     for _ in range(200):
-        scores = dice.choice([-1.0, -1.0, -1.0, 1.5, 2.5], 14)
+        scores = np.where(dice.random(14) < 0.6, -1.0, 1 + 2 * dice.random(14))
 
         def split(a, b):
             """The best segment, then those on either side of it."""
@@ -216,7 +244,14 @@ def test_maximal_segments_match_brute_force():
             return split(a, best[1]) + [best] + split(best[2], b) if best[0] > 0 else []
 
         found = toxicity.maximal_segments(((i, s) for i, s in enumerate(scores) if s > 0), drift=1.0)
-        assert sum(s for *_, s in found) == pytest.approx(sum(s for s, *_ in split(0, 14)))
+        assert [(a, b) for a, b, _ in found] == [(a, b) for _, a, b in split(0, 14)]
+        assert [s for *_, s in found] == pytest.approx([s for s, *_ in split(0, 14)])
+
+
+def test_many_segments_take_linear_time():
+    n = 200_000
+    falling = toxicity.maximal_segments(((60 * i, 1.0) for i in range(n)), drift=0.1)
+    assert falling == [(60 * i, 60 * i + 1, pytest.approx(1.0)) for i in range(n)]  # a quadratic search takes hours
 
 
 LEARNED = {
@@ -291,7 +326,7 @@ def test_empty_tables(spark, documents):
     labels = spark.createDataFrame([], "doc_id long, label int")
     assert near_duplicates.group_near_duplicates(none).count() == 0
     assert quality_rules.apply_quality_rules(none).count() == 0
-    assert packing.pack_documents(none.withColumn("source", F.lit("a")), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).count() == 0
+    assert packing.pack_documents(none.withColumn("source", F.lit("a")), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).count() == 0
     assert quality_ranking.rank_quality(documents, quality_ranking.fit_ranking(none, labels)).count() == 17
     assert toxicity.score_toxicity(documents, toxicity.fit_toxicity(none, labels)).where("predicted = 1").count() == 0
     unknown = languages.identify_languages(documents, languages.fit_languages(none.withColumn("lang", F.lit(None).cast("string"))))
