@@ -10,8 +10,10 @@ so both differences are handled here.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # The 26 ASCII capitals and their lower-case forms; no other character is folded.
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -59,3 +61,17 @@ def shorten(col: Column | str, max_chars: int = 20, keep: int = 18) -> Column:
     """Names longer than ``max_chars`` become their first ``keep`` characters and '…'."""
     c = F.col(col) if isinstance(col, str) else col
     return F.when(F.length(c) > max_chars, F.concat(F.substring(c, 1, keep), F.lit("…"))).otherwise(c)
+
+
+def tidy_label(col: Column | str) -> Column:
+    """A short label in lower case and composed Unicode, without outer white space.
+
+    Spark has no function that composes characters, so this one runs on Arrow batches; apply
+    it after grouping by the raw labels, when few rows are left.
+    """
+    return _tidy(F.col(col) if isinstance(col, str) else col)
+
+
+@F.pandas_udf(StringType())
+def _tidy(labels: pd.Series) -> pd.Series:
+    return labels.str.normalize("NFC").str.lower().str.strip()

@@ -9,11 +9,15 @@ anything that counts or lists events removes the copies first.  Order is always
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kandis.functions.numbers import exact, half_up
 from kandis.functions.times import epoch_to_timestamp, utc_clock
+from kandis.storage import materialize
 
 STATUS_EVENTS = ["agent_start", "agent_end", "error"]
 
@@ -206,8 +210,8 @@ def assemble_messages(deltas: DataFrame) -> DataFrame:
 TOOL_FAILURE = "❌"
 
 
-def agent_run_traces(events: DataFrame) -> DataFrame:
-    """Every agent run with its question, outcome, time, and the tool calls within it.
+def _events_in_runs(events: DataFrame, **columns: Column) -> DataFrame:
+    """Every event with the start (``run``: timestamp, seq) of its agent's run, and ``columns``.
 
     A run is an ``agent_start`` and the agent's events up to its next one, by time, then seq.
     The latest start is sought within an agent's clock hour first, and hours hand theirs on,
@@ -216,16 +220,25 @@ def agent_run_traces(events: DataFrame) -> DataFrame:
     failed = (F.col("event_type") == "error") & F.coalesce(F.col("detail").startswith(TOOL_FAILURE), F.lit(False))
     start = F.when(F.col("event_type") == "agent_start", F.struct("timestamp", "seq"))
     narrow = unique_events(events.select(
-        "seq", "agent", "timestamp", "event_type", "elapsed", failed.alias("failed"),
-        F.when(F.col("event_type") == "agent_start", F.col("detail")).alias("question"),
+        "seq", "agent", "timestamp", "event_type", "elapsed", failed.alias("failed"), *[c.alias(name) for name, c in columns.items()],
     )).withColumns({"hour": F.floor(F.col("timestamp") / 3600), "start": start})
     hours = narrow.groupBy("agent", "hour").agg(F.max("start").alias("last"))
     before = Window.partitionBy("agent").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     handed = hours.select(F.col("agent").alias("_agent"), F.col("hour").alias("_hour"), F.max("last").over(before).alias("handed"))
     own = F.max("start").over(Window.partitionBy("agent", "hour").orderBy("timestamp", "seq"))
-    in_runs = narrow.withColumn("own", own).join(
+    return narrow.withColumn("own", own).join(
         handed, F.col("agent").eqNullSafe(F.col("_agent")) & (F.col("hour") == F.col("_hour"))
     ).withColumn("run", F.coalesce("own", "handed")).where("run is not null")
+
+
+def _outcome(last: Column) -> Column:
+    """How a run ended, from its last event's ``event_type`` and whether a tool ``failed``."""
+    return F.when(last["event_type"] == "agent_end", "complete").when((last["event_type"] == "error") & ~last["failed"], "error").otherwise("running")
+
+
+def agent_run_traces(events: DataFrame) -> DataFrame:
+    """Every agent run with its question, outcome, time, and the tool calls within it."""
+    in_runs = _events_in_runs(events, question=F.when(F.col("event_type") == "agent_start", F.col("detail")))
     timed = F.col("failed") | (F.col("event_type") == "tool_result")
     runs = in_runs.groupBy("run", "agent").agg(
         F.max("question").alias("question"),
@@ -233,11 +246,38 @@ def agent_run_traces(events: DataFrame) -> DataFrame:
         F.count_if(F.col("event_type") == "tool_call").alias("tool_calls"), F.count_if("failed").alias("tool_failures"),
         F.sum(F.when(timed, exact("elapsed"))).cast("double").alias("tool_seconds"),
     )
-    outcome = F.when(F.col("last.event_type") == "agent_end", "complete").when(
-        (F.col("last.event_type") == "error") & ~F.col("last.failed"), "error"
-    ).otherwise("running")
-    return runs.withColumn("outcome", outcome).select(
+    return runs.withColumn("outcome", _outcome(F.col("last"))).select(
         F.col("run.seq").alias("run_id"), "agent", epoch_to_timestamp("run.timestamp").alias("started_at"), "question", "outcome",
         F.when(F.col("outcome") != "running", F.col("last.elapsed")).alias("elapsed"), "tool_calls", "tool_failures",
         F.coalesce("tool_seconds", F.lit(0.0)).alias("tool_seconds"),
     )
+
+
+def failure_sequences(events: DataFrame, share: float = 0.01, least: int = 10) -> DataFrame:
+    """Sequences of tool calls that many agent runs contain, and how often such runs fail.
+
+    A run contains a sequence if it calls these tools in this order, with or without others in
+    between.  Sequences of at least ``share`` of all runs, and of ``least`` runs, are mined
+    from the runs' tools; then they are looked up in every different list of tools.
+    """
+    tool = F.regexp_extract("detail", r"🔧 ([^(]*)\(", 1)
+    called = F.when((F.col("event_type") == "tool_call") & F.col("detail").rlike(r"🔧 [^(]*\("), tool)
+    at = F.struct("timestamp", "seq")
+    runs = materialize(events.sparkSession, _events_in_runs(events, tool=called).groupBy("run", "agent").agg(
+        F.max_by(F.struct("event_type", "failed"), at).alias("last"),
+        F.array_sort(F.collect_list(F.when(F.col("tool").isNotNull(), F.struct(at.alias("at"), "tool"))))["tool"].alias("tools"),
+    ).select("tools", (_outcome(F.col("last")) == "error").alias("failed")))
+    n, longest = runs.agg(F.count("*"), F.max(F.size("tools"))).first()
+    enough = max(least, math.ceil(n * share))
+    # Half a run less, so that rounding can't ask for one more.
+    mined = PrefixSpan(minSupport=min(1.0, (enough - 0.5) / max(n, 1)), maxPatternLength=max(longest or 0, 1)).findFrequentSequentialPatterns(
+        runs.select(F.transform("tools", lambda t: F.array(t)).alias("sequence"))
+    )
+    sequences = mined.select(F.flatten("sequence").alias("names")).withColumn("tool", F.col("names")[0])
+    lists = runs.groupBy("tools").agg(F.count("*").alias("runs"), F.count_if("failed").alias("failed_runs"))
+    found = F.aggregate("tools", F.lit(0), lambda k, t: k + F.when(F.get("names", k) == t, 1).otherwise(0)) == F.size("names")
+    return (
+        lists.withColumn("tool", F.explode(F.array_distinct("tools"))).join(sequences, "tool").where(found)
+        .groupBy("names").agg(F.sum("runs").alias("runs"), F.sum("failed_runs").alias("failed_runs")).where(F.col("runs") >= enough)
+        .select(F.array_join("names", " > ").alias("sequence"), F.size("names").alias("length"), "runs", "failed_runs", (F.col("failed_runs") / F.col("runs")).alias("failure_rate"))
+    )

@@ -131,16 +131,8 @@ def with_capacity(requests: DataFrame, lines: DataFrame, hours_per_day: int) ->
     )
 
 
-def order_material_plan(
-    orders: DataFrame, products: DataFrame, materials: DataFrame, bom: DataFrame
-) -> DataFrame:
-    """Per material needed by open orders: total need, run-out date and latest order day.
-
-    Each open order of an existing product is expanded through the BOM; its need
-    falls on its start date.  The run-out date is the first day on which stock minus
-    the running need turns negative; the order-by date is that day minus the
-    material's lead time.
-    """
+def material_needs_per_day(orders: DataFrame, products: DataFrame, materials: DataFrame, bom: DataFrame) -> DataFrame:
+    """What open orders need of each raw material (``_day_need``) on the days on which they start."""
     known = products.select(F.col("id").alias("product_id"), "category", "unit_weight_g")
     # Needs are proportional to weight and units, so orders are summed before the BOM expands them.
     started = (
@@ -152,7 +144,20 @@ def order_material_plan(
     expanded = supply.expand_bom(started, bom)
     stock = supply.resolve_stock_rows(bom, materials)
     need = expanded.join(F.broadcast(stock), "material", "inner")
-    daily = need.groupBy("material_id", "start_date").agg(F.sum("_need").alias("_day_need"))
+    return need.groupBy("material_id", "start_date").agg(F.sum("_need").alias("_day_need"))
+
+
+def order_material_plan(
+    orders: DataFrame, products: DataFrame, materials: DataFrame, bom: DataFrame
+) -> DataFrame:
+    """Per material needed by open orders: total need, run-out date and latest order day.
+
+    Each open order of an existing product is expanded through the BOM; its need
+    falls on its start date.  The run-out date is the first day on which stock minus
+    the running need turns negative; the order-by date is that day minus the
+    material's lead time.
+    """
+    daily = material_needs_per_day(orders, products, materials, bom)
     w = Window.partitionBy("material_id").orderBy("start_date").rowsBetween(Window.unboundedPreceding, 0)
     info = materials.select(
         F.col("id").alias("material_id"), "name", "current_stock", "lead_time_days"

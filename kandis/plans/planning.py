@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from kandis.functions.duckdb_sql import dec
-from kandis.operators import delivery, demand
+from kandis.operators import delivery, demand, scheduling, stock
 from kandis.operators import planning as ops
 from kandis.operators.supply import bom_frame
 from kandis.storage import job_folder
@@ -23,6 +23,7 @@ AS_OF = "2026-03-26"
 COMMIT_DUE = "2026-04-01"
 HOURS_PER_DAY = 24
 CRITICAL_DAYS = 3
+SIMULATED_UNTIL = dt.date(2026, 6, 30)
 
 
 def run_open_commitments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,6 +97,27 @@ def run_delivery_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def run_line_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A line and dates for every request; writes the schedule, replacing the last one."""
+    t, out = Tables(spark, tables_dir), job_folder(spark, "line_schedule", tables_dir) + "/schedule"
+    scheduling.line_schedule(
+        t.production_requests, t.products, t.raw_materials, t.production_lines, t.production_orders, bom_frame(spark),
+        dt.date.fromisoformat(AS_OF), HOURS_PER_DAY,
+    ).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def run_stock_simulation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every material's stock per day until the end of June; writes the purchases it needs too."""
+    t, out = Tables(spark, tables_dir), job_folder(spark, "stock_simulation", tables_dir)
+    stock.stock_simulation(
+        t.production_orders, t.products, t.raw_materials, bom_frame(spark), dt.date.fromisoformat(AS_OF), SIMULATED_UNTIL
+    ).write.mode("overwrite").parquet(f"{out}/days")
+    days = spark.read.parquet(f"{out}/days")
+    stock.purchases(days).write.mode("overwrite").parquet(f"{out}/purchases")
+    return days.drop("arrival")
+
+
 def feasibility_from(spark: SparkSession, t: Tables) -> DataFrame:
     return ops.production_feasibility(
         t.production_requests, t.products, t.raw_materials, t.production_lines, t.production_orders,

@@ -7,10 +7,12 @@ searches the document library for a fixed list of topics.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kandis.functions.duckdb_sql import dec, match_expr, mean_hu, quote
-from kandis.operators import incidents
+from kandis.operators import drift, incidents
 from kandis.operators import quality as ops
 from kandis.operators import search
 from kandis.sources.tables import Tables
@@ -20,6 +22,7 @@ HOURS = 24
 LOOKBACK, ANOMALY_LIMIT, TREND_THRESHOLD = 48, 10, 1.5
 STATUS_AS_OF, STATUS_DAYS = "2026-03-25", 3
 PAUSE_C, STOP_C = 2.0, 5.0
+DRIFT_SINCE = dt.datetime(2026, 2, 1)
 INCIDENT_GAP = 60  # minutes
 SEARCH_PHRASES = [
     "Temperierung",
@@ -33,6 +36,11 @@ SEARCH_PHRASES = [
 SEARCH_LIMIT = 3
 
 
+def run_line_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first drift of every measurement since February from its level in January."""
+    return drift.line_drift(Tables(spark, tables_dir).quality_metrics, DRIFT_SINCE)
+
+
 def run_recent_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return ops.recent_readings(t.quality_metrics, t.production_lines, HOURS)

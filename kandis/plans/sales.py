@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kandis.functions.duckdb_sql import UNIQUE_SALES, dec, match, match_expr, mean_hu, ratio_hu, sum_hu
+from kandis.operators import easter, revenue
 from kandis.operators import sales as ops
 from kandis.sources.tables import Tables
+from kandis.storage import job_folder
 
 YEAR_START, YEAR_END = "2025-01-01", "2025-12-31"
 LOOKUP_PHRASE = "osterhase"
@@ -41,6 +43,20 @@ def run_sales_period_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.sales_period_totals(phrases, t.sales_history, t.products, YEAR_START, YEAR_END)
 
 
+def run_revenue_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why the business year's revenue differs from the year before, per channel and region."""
+    return revenue.revenue_bridge(Tables(spark, tables_dir).sales_history, int(YEAR_END[:4]))
+
+
+def run_easter_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next Easter's sales per product and week; writes how well last Easter would have been met."""
+    t = Tables(spark, tables_dir)
+    easter.backtest(t.sales_history, t.products, SEASON_CATEGORY, TARGET_YEAR - 1, DEFAULT_GROWTH).write.mode("overwrite").parquet(
+        job_folder(spark, "easter_projection", tables_dir) + "/backtest"
+    )
+    return easter.easter_projection(t.sales_history, t.products, SEASON_CATEGORY, TARGET_YEAR, DEFAULT_GROWTH)
+
+
 def run_monthly_sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return ops.monthly_sales_summary(t.sales_history, t.products, LOOKUP_PHRASE, 2025)
@@ -216,3 +232,43 @@ SELECT a.phrase, CAST(coalesce(n, 0) AS BIGINT) AS total_records, CAST(coalesce(
        CAST(round(coalesce(r, 0), 2) AS DOUBLE) AS total_revenue
 FROM a LEFT JOIN t ON t.phrase IS NOT DISTINCT FROM a.phrase
 """
+
+REVENUE_BRIDGE_SQL = f"""
+WITH s AS (
+  SELECT lower(trim(nfc_normalize(channel))) AS channel, lower(trim(nfc_normalize(region))) AS region, product_id,
+         year(date) = 2025 AS now, quantity, CAST(revenue AS DECIMAL(24,6)) AS revenue
+  FROM {UNIQUE_SALES} s WHERE date BETWEEN DATE '2024-01-01' AND DATE '2025-12-31'
+),
+p AS (
+  SELECT channel, region, product_id, coalesce(sum(quantity) FILTER (NOT now), 0) AS q0, coalesce(sum(quantity) FILTER (now), 0) AS q1,
+         coalesce(sum(revenue) FILTER (NOT now), 0) AS r0, coalesce(sum(revenue) FILTER (now), 0) AS r1
+  FROM s GROUP BY ALL
+),
+g AS (
+  SELECT channel, region, sum(r0) AS b, sum(r1) AS a, coalesce(sum(r1 - r0) FILTER (NOT (q0 > 0 AND q1 > 0)), 0) AS rng,
+         sum(q0) FILTER (q0 > 0 AND q1 > 0) AS q0, sum(q1) FILTER (q0 > 0 AND q1 > 0) AS q1,
+         CAST(sum(r0) FILTER (q0 > 0 AND q1 > 0) AS DOUBLE) AS r0, CAST(sum(r1) FILTER (q0 > 0 AND q1 > 0) AS DOUBLE) AS r1,
+         sum(q1 * CAST(r0 AS DOUBLE) / q0) FILTER (q0 > 0 AND q1 > 0) AS s
+  FROM p GROUP BY ALL
+)
+SELECT channel, region, CAST(round(b, 2) AS DOUBLE) AS revenue_2024, CAST(round(a, 2) AS DOUBLE) AS revenue_2025,
+       coalesce(round(r1 - s, 2), 0.0) AS price_effect, coalesce(round(s - q1 * r0 / q0, 2), 0.0) AS mix_effect,
+       coalesce(round((q1 - q0) * r0 / q0, 2), 0.0) AS volume_effect, CAST(round(rng, 2) AS DOUBLE) AS range_effect
+FROM g
+"""
+
+EASTER_PROJECTION_SQL = f"""
+WITH feast(y, day) AS (VALUES (2025, DATE '2025-04-20'), (2026, DATE '2026-04-05')),
+q AS (
+  SELECT p.name, y, CAST(datediff('day', s.date, day) // 7 AS INTEGER) AS week, CAST(sum(s.quantity) AS BIGINT) AS q
+  FROM {UNIQUE_SALES} s JOIN products p ON p.id = s.product_id JOIN feast ON datediff('day', s.date, day) BETWEEN 7 AND 90
+  WHERE p.category = 'Saisonware' GROUP BY ALL
+),
+g AS (
+  SELECT a.name, CASE WHEN sum(b.q) > 0 THEN sum(a.q) / sum(b.q) ELSE 1.06 END AS growth
+  FROM q a JOIN q b ON b.name = a.name AND b.week = a.week AND a.y = 2026 AND b.y = 2025 GROUP BY 1
+)
+SELECT q.name AS product_name, week, DATE '2027-03-28' - (7 * week + 6) AS week_start, q AS last_quantity,
+       CAST(coalesce(growth, 1.06) AS DOUBLE) AS growth, q * CAST(coalesce(growth, 1.06) AS DOUBLE) AS projected_quantity
+FROM q LEFT JOIN g ON g.name = q.name WHERE y = 2026
+"""
