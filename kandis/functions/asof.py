@@ -27,8 +27,9 @@ def totals_as_of(
     prefix: str = "cum_",
 ) -> DataFrame:
     """``queries`` plus ``<prefix><value>`` = sum of ``value`` over the events with the
-    same ``keys`` and ``date_col <= query_date``.  ``queries`` must carry ``keys``."""
-    daily = events.groupBy(*keys, date_col).agg(*[F.sum(v).alias(v) for v in values])
+    same ``keys`` and ``date_col <= query_date``.  ``queries`` must carry ``keys``.  Events
+    without a date never count."""
+    daily = events.where(F.col(date_col).isNotNull()).groupBy(*keys, date_col).agg(*[F.sum(v).alias(v) for v in values])
     w = Window.partitionBy(*keys).orderBy(date_col)
     running = daily.select(
         *keys,

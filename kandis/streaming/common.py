@@ -9,7 +9,8 @@ rows twice.  Readers of such tables take, per key, the row of the latest batch.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -73,6 +74,21 @@ def run_all_to_end(writers: dict[str, DataStreamWriter]) -> None:
         raise RuntimeError(f"streams failed: {failed}")
 
 
+@contextmanager
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started in this block keep their state in RocksDB, which states with timers need."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def batch_writer(path: str, partition_by: list[str] | None = None) -> Callable[[DataFrame, int], None]:
     """foreachBatch function writing each micro-batch to ``path/batch_id=<n>``."""
 

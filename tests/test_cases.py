@@ -4,10 +4,13 @@ plant's rules.  Names and values are made up for the tests."""
 from __future__ import annotations
 
 import datetime as dt
+import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from kandis.functions.asof import totals_as_of
 from kandis.operators import dashboard, erp, planning, quality, sales, search, supply, workflow
 from kandis.sources.schemas import SCHEMAS
 
@@ -302,3 +305,29 @@ def test_line_utilisation_spreads_orders_over_their_days(spark):
     assert got[(1, as_of)].planned_units == 1000.0 and got[(1, as_of + dt.timedelta(days=2))].planned_units == 0.0
     assert got[(1, as_of)].capacity_units == 45360.0 and not got[(1, as_of)].over_booked
     assert got[(2, as_of)].over_booked and got[(2, as_of)].utilisation_pct == 126.91
+
+
+def test_many_phrases_find_the_same_documents_as_a_scan(spark):
+    dice = random.Random(4)
+    words = ["Kakao", "kakaobutter", "Öl", "50%", "a_b", "c\\d", "Zucker", "x", "", "ﬁn", "🍫🍫🍫", "Straße"]
+    docs = [(i, dice.choice([None, " ".join(dice.choices(words, k=3))]), " ".join(dice.choices(words, k=8)) if i % 9 else None, "SOP") for i in range(120)]
+    phrases = ["kao", "KAKAO", "o b", "k%r", "a_b", "50%", "\\", "x", "", "ucker Zu", "zzz", "🍫🍫", "ö", "Öl", "kakaobutter Straße", "_____", None] * 2
+    frame = spark.createDataFrame(docs, "id long, title string, content string, category string")
+    found = search.search_documents(frame, search.phrases_frame(spark, phrases)).collect()
+
+    def like(text, phrase):
+        fold = lambda t: "".join(c.lower() if c.isascii() else c for c in t)
+        pattern = "".join({"%": ".*", "_": "."}.get(c, re.escape(c)) for c in fold(phrase))
+        return text is not None and re.search(pattern, fold(text), re.S) is not None
+
+    expected = set()
+    for n, phrase in enumerate(phrases, 1):
+        hits = sorted((0 if like(t, phrase) else 1, i) for i, t, c, _ in docs if phrase is not None and (like(t, phrase) or like(c, phrase)))
+        expected |= {(n, i, k) for k, (_, i) in enumerate(hits[:3], 1)}
+    assert {(r.query_id, r.doc_id, r.position) for r in found} == expected and len(found) == len(expected)
+
+
+def test_events_without_a_date_never_count(spark):
+    events = spark.createDataFrame([("a", None, 100), ("a", dt.date(2026, 1, 2), 5)], "k string, day date, n long")
+    asked = spark.createDataFrame([("a", dt.date(2026, 1, 1)), ("a", dt.date(2026, 1, 3))], "k string, at date")
+    assert sorted(r.cum_n for r in totals_as_of(events, ["k"], "day", ["n"], asked, "at").collect()) == [0, 5]

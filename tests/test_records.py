@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 import time
@@ -60,6 +61,23 @@ def test_late_file_and_late_event_change_a_finished_run(spark):
     assert {r.step: r.state for r in states} == {"a": "complete", "b": "pending"}
 
 
+def test_state_of_a_finished_run_is_forgotten_and_its_result_stays(spark):
+    root, state = tempfile.mkdtemp(prefix="kandis-old-"), tempfile.mkdtemp(prefix="kandis-old-state-")
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS["workflow_events"])
+
+    def deliver(run, seq, event, steps=None, step=None):
+        row = {"seq": seq, "ts": dt.datetime(2026, 1, seq), "run_id": run, "event": event, "steps": steps, "step": step}
+        frame = spark.createDataFrame([tuple(row.get(f) for f in SCHEMAS["workflow_events"].fieldNames())], fields)
+        frame.coalesce(1).write.mode("append").parquet(os.path.join(root, "workflow_events.parquet"))
+        kept = workflow.workflow_state_stream(spark, root, state, late=dt.timedelta(0), keep=dt.timedelta(0)).collect()
+        return {(r.run_id, r.step): r.state for r in kept}
+
+    deliver("old", 1, "pipeline_start", ["a"])
+    assert deliver("new", 2, "pipeline_start", ["a"]) == {("old", "a"): "pending", ("new", "a"): "pending"}
+    # The timer has run out, so the old run's declaration is no longer known.
+    assert deliver("old", 3, "step_complete", step="a") == {("old", "a"): "pending", ("new", "a"): "pending"}
+
+
 def test_file_without_a_column_is_refused(spark, sf0001):
     path = os.path.join(tempfile.mkdtemp(prefix="kandis-schema-"), "products.parquet")
     products = spark.read.parquet(os.path.join(sf0001, "products.parquet"))
