@@ -7,14 +7,17 @@ and splitting it at its next word extends it to the right.  So a shard lists its
 every length with their counts, which are then summed over the shards.
 
 A phrase can't be frequent unless each of its words and pairs is.  Words are therefore counted
-first, then pairs, and every shard learns which of its own are frequent.  Only what is left
-between rare words and pairs is indexed for longer phrases.
+first, then pairs, then longer phrases between frequent pairs, and every shard learns which of
+its own may be frequent.  For that it sends short hashes with counts: phrases that share a
+hash are counted together, so none is missed.  Only what passes is sent as text and counted
+exactly.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,20 +31,22 @@ from kandis.llm.arrow import as_batch, slices
 from kandis.llm.hashing import mix
 from kandis.storage import intermediate_tables, materialize
 
-#: Words of one shard, of one task that sums pairs, and occurrences of a word for which a
-#: second task sums its pairs.
-_SHARD, _SUMMED, _HOT = 2_000_000, 500_000, 500_000
+#: Words of one shard, and of the phrases whose hashes one task sums.
+_SHARD, _SUMMED = 2_000_000, 2_000_000
+#: Different hashes there are for each word of the corpus.
+_SPARE = 64
 _BREAK = b"\xff"  # in no UTF-8 text
 _BYTES = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + _BREAK * 10)
 
 
 def _pack(numbers: np.ndarray) -> bytes:
     """Compressed numbers, their low bytes first: the high ones are mostly zero."""
-    return zstandard.ZstdCompressor(level=1).compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes())
+    return zstandard.ZstdCompressor(level=1).compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes())
 
 
-def _unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8).reshape(4, -1).T.copy().view(np.int32).ravel()
+def _unpack(packed: bytes, kind: type = np.int32) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8).reshape(size, -1).T.copy().view(kind).ravel()
 
 
 def phrase_intervals(words: np.ndarray, longest: int) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -114,7 +119,7 @@ def _keep_frequent(key: tuple, shard: pa.Table, frequent: pa.Table) -> pa.Table:
     """A shard in which only frequent words are left, numbered anew; others part phrases."""
     schema = pa.schema([
         ("shard", pa.int64()), ("lang", pa.string()), ("numbers", pa.binary()), ("words", pa.list_(pa.string())),
-        ("ids", pa.list_(pa.int32())), ("totals", pa.list_(pa.int64())),
+        ("ids", pa.list_(pa.int32())),
     ])
     if not shard.num_rows or not frequent.num_rows:
         return schema.empty_table()
@@ -126,79 +131,118 @@ def _keep_frequent(key: tuple, shard: pa.Table, frequent: pa.Table) -> pa.Table:
     numbers = numbers[(numbers > 0) | (np.roll(numbers, 1) > 0)]
     return pa.Table.from_batches([as_batch(
         schema, shard=shard["shard"], lang=shard["lang"], numbers=[_pack(numbers)], words=[frequent["word"].to_pylist()],
-        ids=[frequent["id"].to_numpy()], totals=[frequent["total"].to_numpy()],
+        ids=[frequent["id"].to_numpy()],
     )])
 
 
-_PAIRS = "place int, shard long, word int, next array<int>, counts array<int>"
+class _Hashes:
+    """Short hashes of phrases, which tasks sum by ranges called places."""
+
+    _SCHEMA = pa.schema([("place", pa.int64()), ("shard", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())])
+    SENT, FOUND = "place long, shard long, keys binary, counts binary", "shard long, keys binary"
+
+    def __init__(self, total: int) -> None:
+        """For a corpus of ``total`` words."""
+        self.bits = min(62, (total * _SPARE).bit_length())
+        self.width = (1 << self.bits) // max(1, total // _SUMMED) + 1
+
+    def of(self, words: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+        """Hashes of the phrases of ``length`` words that start at the places ``at``."""
+        key = np.full(len(at), length, np.uint64)
+        for k in range(length):
+            key = mix((key << np.uint64(32)) + mix(key) + words[at + k].astype(np.uint64))
+        return (key >> np.uint64(64 - self.bits)).astype(np.int64)
+
+    def send(self, shard: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        """A shard's hashes and counts, compressed for each place."""
+        order = np.argsort(keys)
+        keys, counts = keys[order], counts[order].astype(np.int32)
+        place = keys // self.width
+        starts = np.flatnonzero(np.diff(place, prepend=-1))
+        parts = [slice(a, b) for a, b in pairwise([*starts, len(keys)])]
+        return as_batch(
+            self._SCHEMA, place=place[starts], shard=np.full(len(starts), shard), keys=[_pack(np.diff(keys[p], prepend=0)) for p in parts],
+            counts=[_pack(counts[p]) for p in parts],
+        )
+
+    def frequent(self, sent: DataFrame, least: int) -> DataFrame:
+        """Return to each shard those of its hashes that all shards count ``least`` times."""
+        schema = pa.schema([("shard", pa.int64()), ("keys", pa.binary())])
+
+        def run(table: pa.Table) -> pa.Table:
+            keys = [np.cumsum(_unpack(x, np.int64)) for x in table["keys"].to_pylist()]
+            counts = np.concatenate([_unpack(x) for x in table["counts"].to_pylist()])
+            _, which = np.unique(np.concatenate(keys), return_inverse=True)
+            often = np.split(np.bincount(which, counts)[which] >= least, np.cumsum([len(x) for x in keys])[:-1])
+            found = [(shard, _pack(np.diff(x[o], prepend=0))) for shard, x, o in zip(table["shard"].to_pylist(), keys, often, strict=True) if o.any()]
+            return pa.Table.from_batches([as_batch(schema, shard=[f[0] for f in found], keys=[f[1] for f in found])])
+
+        return sent.groupBy("place").applyInArrow(run, self.FOUND)
 
+    @staticmethod
+    def read(found: pa.Table) -> np.ndarray:
+        return np.concatenate([np.cumsum(_unpack(x, np.int64)) for x in found["keys"].to_pylist()])
 
-def _count_pairs(places: int):
-    """Per shard and word, the words that follow it and how often, for the task that sums them."""
-    schema = pa.schema([("place", pa.int32()), ("shard", pa.int64()), ("word", pa.int32()), ("next", pa.list_(pa.int32())), ("counts", pa.list_(pa.int32()))])
 
+def _words_of(shard: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """A shard's word numbers, and for each number the word's id in the corpus (0: a break)."""
+    return _unpack(shard["numbers"][0].as_py()), np.array([0, *shard["ids"][0].as_py()], np.int64)
+
+
+def _send_pairs(hashes: _Hashes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in slices(batches, 1):
-            numbers = _unpack(row["numbers"][0].as_py())
-            ids = np.concatenate([[0], row["ids"].flatten().to_numpy()])
-            parts = np.concatenate([[1], 1 + row["totals"].flatten().to_numpy() // _HOT])
+        for shard in slices(batches, 1):
+            numbers, ids = _words_of(shard)
             at, counts = phrase_intervals(numbers, 2)[1]
-            first, second = numbers[at], ids[numbers[at + 1]]
-            part = second % parts[first]
-            order = np.lexsort((part, first))
-            first, second, part, counts = first[order], second[order], part[order], counts[order]
-            starts = np.flatnonzero((np.diff(first, prepend=-1) != 0) | (np.diff(part, prepend=-1) != 0))
-            edges = np.append(starts, len(first)).astype(np.int32)
-            word = ids[first[starts]]
-            place = mix((word.astype(np.uint64) << np.uint64(32)) + part[starts].astype(np.uint64)) % np.uint64(places)
-            lists = [pa.ListArray.from_arrays(edges, x.astype(np.int32)) for x in (second, counts)]
-            yield as_batch(schema, place=place.astype(np.int32), shard=np.repeat(row["shard"].to_numpy(), len(word)), word=word, next=lists[0], counts=lists[1])
+            yield hashes.send(shard["shard"][0].as_py(), hashes.of(ids[numbers], at, 2), counts)
 
     return run
 
 
-def _frequent_pairs(least: int):
-    """Of all shards' pairs, return to each shard those of its own that are frequent in all."""
-    schema = pa.schema([("shard", pa.int64()), ("word", pa.int32()), ("next", pa.list_(pa.int32()))])
-
-    def run(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        sizes = pc.list_value_length(table["next"]).to_numpy()
-        row = np.repeat(np.arange(table.num_rows), sizes)
-        second = pc.list_flatten(table["next"]).to_numpy()
-        pairs = (table["word"].to_numpy()[row].astype(np.int64) << 32) + second
-        _, which = np.unique(pairs, return_inverse=True)
-        often = np.bincount(which, pc.list_flatten(table["counts"]).to_numpy())[which] >= least
-        left = np.bincount(row[often], minlength=table.num_rows)
-        rows = np.flatnonzero(left)
-        edges = np.concatenate([[0], np.cumsum(left[rows])]).astype(np.int32)
-        return pa.Table.from_arrays(
-            [table["shard"].take(rows), table["word"].take(rows), pa.ListArray.from_arrays(edges, second[often])], schema=schema
-        )
+def _between_frequent_pairs(numbers: np.ndarray, ids: np.ndarray, hashes: _Hashes, known: np.ndarray) -> np.ndarray:
+    """The words that lie in frequent pairs, parted where a pair is rare."""
+    goes_on = np.zeros(len(numbers), bool)
+    at = np.flatnonzero((numbers[:-1] > 0) & (numbers[1:] > 0))
+    goes_on[at] = np.isin(hashes.of(ids[numbers], at, 2), known)
+    used = goes_on | np.roll(goes_on, 1)
+    return np.stack([numbers, np.zeros_like(numbers)], 1)[np.stack([used, used & ~goes_on], 1)]
+
+
+def _send_longer(hashes: _Hashes, longest: int):
+    """Hashes of a shard's phrases of three words or more that consist of frequent pairs."""
+
+    def run(key: tuple, shard: pa.Table, found: pa.Table) -> pa.Table:
+        if not shard.num_rows or not found.num_rows:
+            return hashes._SCHEMA.empty_table()
+        numbers, ids = _words_of(shard)
+        numbers = _between_frequent_pairs(numbers, ids, hashes, _Hashes.read(found))
+        if not len(numbers):
+            return hashes._SCHEMA.empty_table()
+        longer = [(hashes.of(ids[numbers], at, n), counts) for n, (at, counts) in enumerate(phrase_intervals(numbers, longest), 1) if n > 2]
+        keys, counts = (np.concatenate([np.empty(0, np.int64), *x]) for x in (zip(*longer, strict=True) if longer else ((), ())))
+        return pa.Table.from_batches([hashes.send(key[0].as_py(), keys, counts)])
 
     return run
 
 
-def _count_phrases(longest: int):
-    """The phrases of a shard that consist of frequent pairs, with their counts."""
+def _count_phrases(hashes: _Hashes, longest: int):
+    """The phrases of a shard whose hashes are frequent, with their counts."""
     schema = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("words", pa.int32()), ("a", pa.int64())])
 
-    def run(key: tuple, shard: pa.Table, pairs: pa.Table) -> pa.Table:
-        if not shard.num_rows or not pairs.num_rows:
+    def run(key: tuple, shard: pa.Table, found: pa.Table) -> pa.Table:
+        if not shard.num_rows or not found.num_rows:
             return schema.empty_table()
-        numbers = _unpack(shard["numbers"][0].as_py())
-        ids = np.concatenate([[0], shard["ids"].combine_chunks().flatten().to_numpy()]).astype(np.int64)
-        known = (np.repeat(pairs["word"].to_numpy(), pc.list_value_length(pairs["next"]).to_numpy()).astype(np.int64) << 32) + pc.list_flatten(pairs["next"]).to_numpy()
-        here = ids[numbers]
-        goes_on = np.isin((here << 32) + np.roll(here, -1), known) & (numbers > 0)
-        used = goes_on | np.roll(goes_on, 1)
-        numbers = np.stack([numbers, np.zeros_like(numbers)], 1)[np.stack([used, used & ~goes_on], 1)]
-        words = pa.array([None, *shard["words"][0].as_py()], pa.string())
-        found = []
+        (numbers, ids), known = _words_of(shard), _Hashes.read(found)
+        numbers = _between_frequent_pairs(numbers, ids, hashes, known)
+        if not len(numbers):
+            return schema.empty_table()
+        words, phrases = pa.array([None, *shard["words"][0].as_py()], pa.string()), []
         for n, (at, counts) in enumerate(phrase_intervals(numbers, longest)[1:], 2):
+            often = np.isin(hashes.of(ids[numbers], at, n), known)
+            at, counts = at[often], counts[often]
             phrase = pc.binary_join_element_wise(*[words.take(pa.array(numbers[at + i])) for i in range(n)], " ")
-            found.append(as_batch(schema, lang=pa.repeat(shard["lang"][0], len(at)), phrase=phrase, words=np.full(len(at), n, np.int32), a=counts))
-        return pa.Table.from_batches(found, schema)
+            phrases.append(as_batch(schema, lang=pa.repeat(shard["lang"][0], len(at)), phrase=phrase, words=np.full(len(at), n, np.int32), a=counts))
+        return pa.Table.from_batches(phrases, schema)
 
     return run
 
@@ -216,9 +260,9 @@ def _frequent_words(documents: DataFrame, least: int) -> tuple[DataFrame, DataFr
     number = F.expr(f"cast((_at & {(1 << 33) - 1}) * {parts} + shiftright(_at, 33) as int)")
     vocabulary = materialize(spark, numbered.withColumn("id", number).drop("_at"), outlive=True)
     sizes = shards.groupBy("lang").agg(F.sum(F.expr("aggregate(slice(counts, 2, size(counts)), 0L, (x, y) -> x + y)")).alias("n"))
-    own = words.join(vocabulary, ["lang", "word"]).select("of", "at", "word", "id", "total")
+    own = words.join(vocabulary, ["lang", "word"]).select("of", "at", "word", "id")
     frequent = shards.select("shard", "lang", "numbers").groupBy("shard").cogroup(own.groupBy("of")).applyInArrow(
-        _keep_frequent, "shard long, lang string, numbers binary, words array<string>, ids array<int>, totals array<long>"
+        _keep_frequent, "shard long, lang string, numbers binary, words array<string>, ids array<int>"
     )
     return materialize(spark, frequent, outlive=True), vocabulary, materialize(spark, sizes, outlive=True)
 
@@ -234,15 +278,17 @@ def count_phrases(documents: DataFrame, least: int = 30, longest: int = 4) -> tu
     spark = documents.sparkSession
     with intermediate_tables(spark):
         frequent, vocabulary, sizes = _frequent_words(documents, least)
-    places = max(1, (vocabulary.agg(F.sum("total")).first()[0] or 0) // _SUMMED)
-    pairs = frequent.select("shard", "numbers", "ids", "totals").mapInArrow(_count_pairs(places), _PAIRS).groupBy("place").applyInArrow(
-        _frequent_pairs(least), "shard long, word int, next array<int>"
-    )
-    longer = frequent.select("shard", "lang", "numbers", "words", "ids").groupBy("shard").cogroup(pairs.groupBy("shard")).applyInArrow(
-        _count_phrases(longest), "lang string, phrase string, words int, a long"
-    ).groupBy("lang", "phrase", "words").agg(F.sum("a").alias("a")).where(F.col("a") >= least)
-    single = vocabulary.select("lang", F.col("word").alias("phrase"), F.lit(1).alias("words"), F.col("total").alias("a"))
-    return materialize(spark, single.unionByName(longer)), sizes
+    hashes = _Hashes(vocabulary.agg(F.sum("total")).first()[0] or 1)
+    with intermediate_tables(spark):
+        words = frequent.select("shard", "numbers", "ids")
+        pairs = materialize(spark, hashes.frequent(words.mapInArrow(_send_pairs(hashes), _Hashes.SENT), least))
+        sent = words.groupBy("shard").cogroup(pairs.groupBy("shard")).applyInArrow(_send_longer(hashes, longest), _Hashes.SENT)
+        found = pairs.unionByName(hashes.frequent(sent, least))
+        longer = frequent.groupBy("shard").cogroup(found.groupBy("shard")).applyInArrow(
+            _count_phrases(hashes, longest), "lang string, phrase string, words int, a long"
+        ).groupBy("lang", "phrase", "words").agg(F.sum("a").alias("a")).where(F.col("a") >= least)
+        single = vocabulary.select("lang", F.col("word").alias("phrase"), F.lit(1).alias("words"), F.col("total").alias("a"))
+        return materialize(spark, single.unionByName(longer), outlive=True), sizes
 
 
 def find_collocations(documents: DataFrame, least: int = 30, longest: int = 4, top: int = 2000, covered: int = 80) -> DataFrame:
