@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from kandis.functions.duckdb_sql import dec
-from kandis.operators import delivery, demand, scheduling, stock
+from kandis.operators import delivery, demand, scheduling, selection, stock
 from kandis.operators import planning as ops
 from kandis.operators.supply import bom_frame
 from kandis.storage import job_folder
@@ -23,6 +23,7 @@ AS_OF = "2026-03-26"
 COMMIT_DUE = "2026-04-01"
 HOURS_PER_DAY = 24
 CRITICAL_DAYS = 3
+SELECTION_DAYS = 91
 SIMULATED_UNTIL = dt.date(2026, 6, 30)
 
 
@@ -107,6 +108,15 @@ def run_line_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def run_request_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The requests to accept for the highest margin with today's stock and a quarter's line time."""
+    t, bom = Tables(spark, tables_dir), bom_frame(spark)
+    available = selection.resources(
+        t.raw_materials, t.production_lines, t.production_orders, bom, dt.date.fromisoformat(AS_OF), SELECTION_DAYS, HOURS_PER_DAY
+    )
+    return selection.select_requests(t.production_requests, t.products, available, bom)
+
+
 def run_stock_simulation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every material's stock per day until the end of June; writes the purchases it needs too."""
     t, out = Tables(spark, tables_dir), job_folder(spark, "stock_simulation", tables_dir)

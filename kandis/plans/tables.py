@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from kandis.operators import checks
+from kandis.operators import checks, deliveries
 from kandis.operators.sales import unique_sales
 from kandis.storage import job_folder, materialize
 from kandis.streaming import common as streams
@@ -118,6 +118,30 @@ def run_sales_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales_ingest(spark, tables_dir, job_folder(spark, "sales_ingest", tables_dir) + "/sales")
 
 
+def delivered_ids(spark: SparkSession, tables_dir: str, table: str, target_dir: str) -> DataFrame:
+    """Repeated ids of every file that ``table`` has been delivered in so far.
+
+    Each run reads files that are new since the last one, and compares them with the stored
+    bitmaps of earlier ids.  See :func:`kandis.operators.deliveries.repeated_ids`.
+    """
+    bitmaps, report = f"{target_dir}/bitmaps", f"{target_dir}/report"
+
+    def check(batch: DataFrame, batch_id: int) -> None:
+        streams.batch_writer(bitmaps)(deliveries.id_bitmaps(batch), batch_id)
+        stored = spark.read.schema(f"{deliveries.BITMAPS}, batch_id long").parquet(bitmaps)
+        found = deliveries.repeated_ids(stored.where(F.col("batch_id") == batch_id), stored.where(F.col("batch_id") < batch_id))
+        streams.batch_writer(report)(found, batch_id)
+
+    rows = streams.table_stream(spark, tables_dir, table).select("id", F.col("_metadata.file_name").alias("delivery"))
+    streams.run_to_end(rows.writeStream.foreachBatch(check), f"{target_dir}/_checkpoint")
+    return spark.read.parquet(report).select("delivery", "rows", "repeated_within", "seen_before")
+
+
+def run_delivered_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated sale ids per delivered file."""
+    return delivered_ids(spark, tables_dir, "sales_history", job_folder(spark, "delivered_ids", tables_dir))
+
+
 LOAD_TABLE_SQL = "SELECT * FROM production_orders"
 
 TABLE_COUNTS_SQL = "\nUNION ALL\n".join(
@@ -128,6 +152,10 @@ BULK_LOAD_TABLES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS table_name, count(*) AS rows_written FROM {name}" for name in ALL_TABLES
 )
 
+DELIVERED_IDS_SQL = """
+SELECT 'sales_history.parquet' AS delivery, count(id) AS rows, count(id) - count(DISTINCT id) AS repeated_within, 0 AS seen_before
+FROM sales_history"""
+
 SALES_INGEST_SQL = "SELECT DISTINCT s.* FROM sales_history s WHERE s.product_id IN (SELECT id FROM products)"
 
 

@@ -58,8 +58,9 @@ def readings_stream_ingest(spark: SparkSession, tables_dir: str, folder: str) ->
         earlier = [x for x in (read_batches(spark, p, _STORED_SCHEMA) for p in (readings_path, quarantine_path)) if x is not None]
         if earlier:
             stored = earlier[0].unionByName(earlier[-1]) if len(earlier) > 1 else earlier[0]
-            days = first.select("day").distinct()
-            seen = stored.where(F.col("batch_id") < batch_id).join(days, "day", "left_semi")
+            # As literals, the days choose the stored folders that are read.
+            days = [r.day for r in batch.select(F.to_date("timestamp").alias("day")).distinct().collect()]
+            seen = stored.where((F.col("batch_id") < batch_id) & F.col("day").isin(days))
             seen = _key_hash(seen.select(*READING_COLUMNS)).groupBy("_key", *READING_KEY).agg(
                 F.min("id").alias("_seen_id")
             )
