@@ -181,8 +181,9 @@ def match_products(requests: DataFrame, products: DataFrame) -> DataFrame:
         .groupBy("_phrase")
         .agg(F.min("_by_id").alias("_by_name"))
     )
-    unmatched = F.when(F.col("_by_id").isNull(), F.col("product_name"))
-    found = by_id.join(by_name, unmatched == F.col("_phrase"), "left").withColumn(
+    # Requests that have a product already get keys of their own, so that they don't meet in one task.
+    phrase = F.when(F.col("_by_id").isNull(), F.col("product_name")).otherwise(F.col("request_id").cast("string"))
+    found = by_id.join(by_name, phrase == F.col("_phrase"), "left").withColumn(
         "_found", F.coalesce("_by_id", "_by_name")
     )
     return found.select(
