@@ -13,10 +13,11 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from kandis.llm import jobs
+from kandis.llm import jobs, phrases
 
 WORDS = ["red", "tea", "cup", "of", "the", "Old", "mill", "é", "x#y", "東京"]
 
@@ -74,6 +75,21 @@ def test_collocations(spark, folder, documents):
     assert expected and sorted(map(tuple, jobs.collocations(spark, folder).collect())) == sorted(expected)
 
 
+def test_shards_send_a_row_for_a_range_of_phrases_not_for_each():
+    hashes, text = phrases._Hashes(6000), np.random.default_rng(1).integers(1, 30, 3000).astype(np.int32)
+    text[-1] = 0
+    ids = np.arange(1, 30)
+    at, _ = phrases.phrase_intervals(text, 2)[1]
+    known = np.sort(hashes.of(np.array([0, *ids])[text], at, 2))
+    found = pa.table({"keys": [phrases._pack(np.diff(known, prepend=0))]})
+    shard = pa.table({"lang": ["en"], "numbers": [phrases._pack(text)], "words": [[f"w{i}" for i in ids]], "ids": [ids]})
+    sent = phrases._send_phrases(hashes, 2)((), shard, found)
+    assert sent.num_rows == 1 and len(known) > 500
+    summed = phrases._sum_phrases(8)((pa.scalar("en"), pa.scalar(0)), pa.concat_tables([sent, sent]))
+    expected = Counter(f"w{a} w{b}" for a, b in zip(text[:-2], text[1:-1], strict=True))
+    assert {r["phrase"]: r["a"] for r in summed.to_pylist()} == {p: 2 * n for p, n in expected.items() if 2 * n >= 8}
+
+
 def test_manifest(spark, folder, documents):
     h = lambda *parts: hashlib.sha256("".join(parts).encode()).hexdigest()
     field = lambda v: "-" if v is None else f"{len(str(v).encode())}:{v}"
