@@ -2,7 +2,7 @@
 
 The plant's model declares keys, required columns, a unique SKU and five foreign
 keys, but deliveries do not enforce them.  :func:`validate_tables` measures every
-rule with one aggregate pass per table (plus one anti-join per foreign key against
+rule with two aggregate passes per table (plus one anti-join per foreign key against
 the small parent table) and reports zero counts too, so a report row disappearing
 is never mistaken for a clean table.
 """
@@ -45,16 +45,25 @@ def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _rows_beyond_ids(df: DataFrame) -> DataFrame:
+    """Rows minus distinct ids.
+
+    Ids are bits in words of 64 neighbours, so ids in sequence take a 64th of the groups.
+    """
+    bit = F.expr("shiftleft(1L, cast(id & 63 as int))")
+    words = df.groupBy(F.shiftright("id", 6)).agg(F.count(F.lit(1)).alias("_rows"), F.bit_or(bit).alias("_ids"))
+    beyond = F.col("_rows") - F.coalesce(F.bit_count("_ids"), F.lit(0))
+    return words.agg(F.coalesce(F.sum(beyond), F.lit(0)).alias("violations"))
+
+
 def _rule_rows(name: str, df: DataFrame) -> DataFrame:
-    aggs = [F.count(F.lit(1)).alias("_rows"), F.count_distinct("id").alias("_ids")]
+    aggs = [F.count(F.lit(1)).alias("_rows")]
     required = [c for c in df.columns if (name, c) not in NULLABLE]
     aggs += [F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in required]
     if name == "products":
         aggs.append(F.count_distinct("sku").alias("_skus"))
     agg = df.agg(*aggs)
-    rows = [F.struct(F.lit("primary_key").alias("rule"), F.lit("id").alias("column_name"),
-                     (F.col("_rows") - F.col("_ids")).alias("violations"))]
-    rows += [
+    rows = [
         F.struct(F.lit("not_null").alias("rule"), F.lit(c).alias("column_name"),
                  F.col(f"_null_{c}").alias("violations"))
         for c in required
@@ -62,15 +71,19 @@ def _rule_rows(name: str, df: DataFrame) -> DataFrame:
     if name == "products":
         rows.append(F.struct(F.lit("unique").alias("rule"), F.lit("sku").alias("column_name"),
                              (F.col("_rows") - F.col("_skus")).alias("violations")))
-    return agg.select(F.lit(name).alias("table_name"), F.inline(F.array(*rows)))
+    keys = _rows_beyond_ids(df).select(
+        F.lit(name).alias("table_name"), F.lit("primary_key").alias("rule"), F.lit("id").alias("column_name"), "violations"
+    )
+    return keys.unionByName(agg.select(F.lit(name).alias("table_name"), F.inline(F.array(*rows))))
 
 
 def _foreign_key_rows(tables: dict[str, DataFrame]) -> list[DataFrame]:
     out = []
     for child, col, parent in FOREIGN_KEYS:
-        c = tables[child].select(F.col(col).alias("_k")).where(F.col("_k").isNotNull())
+        # Counted per key before the join, so a busy parent's rows never meet in one task.
+        c = tables[child].select(F.col(col).alias("_k")).where(F.col("_k").isNotNull()).groupBy("_k").agg(F.count(F.lit(1)).alias("_rows"))
         p = tables[parent].select(F.col("id").alias("_k"))
-        missing = c.join(p, "_k", "left_anti").agg(F.count(F.lit(1)).alias("violations"))
+        missing = c.join(p, "_k", "left_anti").agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("violations"))
         out.append(
             missing.select(
                 F.lit(child).alias("table_name"), F.lit("foreign_key").alias("rule"),

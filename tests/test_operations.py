@@ -8,7 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from kandis.functions.ordering import running_totals
-from kandis.operators import demand, events, incidents, quality, sales
+from kandis.operators import checks, demand, events, incidents, quality, sales
 from kandis.plans import actions, planning
 from kandis.sources.schemas import SCHEMAS
 
@@ -95,3 +95,11 @@ def test_shared_log_gains_nothing_from_a_rerun(spark, sf0001):
     first = actions.run_factory_activity_log(spark, sf0001).count()
     again = actions.run_factory_activity_log(spark, sf0001)
     assert again.count() == first == again.dropDuplicates(["source", "record_id", "material_id"]).count()
+
+
+def test_repeated_and_null_ids_are_counted_with_few_groups(spark):
+    rows = spark.range(-5000, 5000).union(spark.createDataFrame([(None,), (None,), (7,), (-(2**63),), (2**63 - 1,), (-1,), (7,)], "id long")).coalesce(1)
+    counted = checks._rows_beyond_ids(rows)
+    assert counted.first().violations == 6 - 1
+    assert checks._rows_beyond_ids(rows.limit(0)).first().violations == 0
+    assert "count(distinct" not in counted._jdf.queryExecution().toString()
