@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 import sqlite3
+import unicodedata
 from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import Window
@@ -15,7 +16,7 @@ from kandis.functions.asof import totals_as_of
 from kandis.functions.ids import hex_id
 from kandis.functions.numbers import mean_half_up, plain_number_text, ratio_half_up, sum_half_up
 from kandis.functions.ordering import ordered_position
-from kandis.functions.text import phrase_match, shorten
+from kandis.functions.text import phrase_match, shorten, tidy_label
 
 TEXTS = [
     "Schoko-Osterhase Vollmilch",
@@ -124,3 +125,10 @@ def test_zone_less_times_ignore_the_session_time_zone(spark):
         assert row.n == int(dt.datetime(2026, 3, 8, 2, 30, tzinfo=dt.timezone.utc).timestamp())
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_labels_are_composed_lowered_and_stripped(spark):
+    labels = [None, "", " Ku\u0308che ", "\u00a0KÜCHE\n", "a b", "\x1cO\u0323\u0302\t", "\u1112\u1161\u11ab"]
+    found = spark.createDataFrame(list(enumerate(labels)), "i int, label string").select("i", tidy_label("label").alias("tidy"))
+    assert [r.tidy for r in sorted(found.collect())] == [x and unicodedata.normalize("NFC", x).lower().strip() for x in labels]
+    assert "Python" not in found._jdf.queryExecution().toString()
