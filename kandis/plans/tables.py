@@ -69,6 +69,11 @@ def _stored_sales(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(StructType([*SCHEMAS["sales_history"].fields, *added])).parquet(target)
 
 
+def _parts(rows: DataFrame) -> int:
+    """Partitions in which tasks sort a quarter of what they read, however well it is compressed."""
+    return 4 * rows.rdd.getNumPartitions()
+
+
 def _add_sales(spark: SparkSession, sales: DataFrame, target: str) -> None:
     """Append the sales that are not stored yet; reads and writes only their months.
 
@@ -77,7 +82,7 @@ def _add_sales(spark: SparkSession, sales: DataFrame, target: str) -> None:
     new = materialize(spark, sales.withColumn("month", F.coalesce(F.date_format("date", "yyyy-MM"), F.lit("undated"))))
     months = [r["month"] for r in new.select("month").distinct().collect()]
     stored = _stored_sales(spark, target).where(F.col("month").isin(months)).select("disposition", "id")
-    new.join(stored, ["disposition", "id"], "left_anti").repartitionByRange("disposition", "month", "id").write.mode(
+    new.join(stored, ["disposition", "id"], "left_anti").repartitionByRange(_parts(new), "disposition", "month", "id").write.mode(
         "append"
     ).partitionBy("disposition", "month").parquet(target)
 
@@ -95,15 +100,20 @@ def sales_ingest(spark: SparkSession, tables_dir: str, target_dir: str) -> DataF
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         found = F.col("_known").isNotNull()
-        flagged = unique_sales(batch).join(known.distinct().withColumn("_known", F.lit(True)), "product_id", "left")
+        flagged = unique_sales(batch.repartition(_parts(batch), "id")).join(known.distinct().withColumn("_known", F.lit(True)), "product_id", "left")
         _add_sales(spark, flagged.select(
             *columns, F.when(~found, "unknown_product").alias("reason"), F.when(found, "accepted").otherwise("quarantine").alias("disposition"),
         ), target)
 
     streams.run_to_end(streams.table_stream(spark, tables_dir, "sales_history").writeStream.foreachBatch(ingest), f"{target}/_checkpoint")
-    released = quarantined_sales(spark, target).join(known, "product_id", "left_semi")
-    if not released.isEmpty():
-        _add_sales(spark, released.select(*columns, F.lit(None).cast("string").alias("reason"), F.lit("accepted").alias("disposition")), target)
+    stored = _stored_sales(spark, target)
+    held = stored.where("disposition = 'quarantine'").join(known, "product_id", "left_semi")
+    if not held.isEmpty():
+        # Only accepted sales that were held back before are compared, not all of them.
+        accepted = stored.where("disposition = 'accepted'").select("id", "month").join(held.select("id", "month"), ["id", "month"], "left_semi")
+        released = held.join(accepted, ["id", "month"], "left_anti")
+        if not released.isEmpty():
+            _add_sales(spark, released.select(*columns, F.lit(None).cast("string").alias("reason"), F.lit("accepted").alias("disposition")), target)
     return _stored_sales(spark, target).where("disposition = 'accepted'").select(*columns)
 
 

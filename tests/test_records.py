@@ -138,3 +138,14 @@ def test_sales_ingest_touches_only_what_a_new_file_brings(spark):
     assert before.items() <= after.items() and all("month=2026-02" in f for f in after.keys() - before.keys())
     deliver("products", id=7)
     assert ingest() == [1, 2, 3] and tables.quarantined_sales(spark, target).isEmpty()
+
+
+def test_sales_of_one_month_are_written_by_several_tasks(spark):
+    root, target = tempfile.mkdtemp(prefix="kandis-month-"), tempfile.mkdtemp(prefix="kandis-month-out-")
+    spark.range(1).selectExpr("id").write.parquet(os.path.join(root, "products.parquet"))
+    values = ("id", 0, "'2026-01-05'", 1, 2, "'online'", "'north'")
+    columns = [f"cast({v} as {f.dataType.simpleString()}) {f.name}" for f, v in zip(SCHEMAS["sales_history"], values, strict=True)]
+    spark.range(0, 4000, 1, 1).selectExpr(*columns).write.parquet(os.path.join(root, "sales_history.parquet"))
+    assert tables.sales_ingest(spark, root, target).count() == 4000
+    stored = spark.read.parquet(target).groupBy("_metadata.file_path").count()
+    assert max(r["count"] for r in stored.collect()) < 2000
